@@ -1,0 +1,26 @@
+"""Account jobs against their reference SQL on the scale tables and the odd copy."""
+
+import pytest
+
+from letargo.jobs import accounts, reference_sql
+from tests.oracle import assert_same
+
+CASES = [
+    ("dormant_accounts", reference_sql.DORMANT_ACCOUNTS),
+    ("parse_login", reference_sql.PARSE_LOGIN),
+    ("idle_days", reference_sql.IDLE_DAYS),
+    ("classify_status", reference_sql.CLASSIFY_STATUS),
+    ("manager_label", reference_sql.MANAGER_LABEL),
+    ("normalize_email", reference_sql.NORMALIZE_EMAIL),
+    ("keep_first_users", reference_sql.KEEP_FIRST_USERS),
+    ("filter_candidates", reference_sql.FILTER_CANDIDATES),
+    ("manager_dimension", reference_sql.MANAGER_DIMENSION),
+    ("attach_manager", reference_sql.ATTACH_MANAGER),
+]
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_matches_reference_sql(spark, request, which, name, sql):
+    folder = request.getfixturevalue(which)
+    assert_same(getattr(accounts, name)(spark, folder), folder, sql)
