@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from letargo.functions.text import strip_space
@@ -62,22 +62,16 @@ def _canonical(fmt: str) -> tuple[str, str]:
     return rx, "|".join(fields)
 
 
-def parse_login(col: Column | str, formats=None) -> Column:
-    """Parse login text to ``timestamp_ntz``; unreadable text gives null.
-
-    Surrounding white space is ignored. The first format whose shape matches
-    rewrites the text into a fixed field order, which is then assembled into
-    a timestamp once; the expression stays small enough for code generation.
-    """
-    from letargo.policy import DEFAULT_LOGIN_FORMATS
-
-    c = F.col(col) if isinstance(col, str) else col
-    text = strip_space(c.cast("string"))
+def _canon_expr(text: Column, formats) -> Column:
     canon = None
-    for fmt in formats or DEFAULT_LOGIN_FORMATS:
+    for fmt in formats:
         rx, rep = _canonical(fmt)
         branch = F.regexp_replace(text, rx, rep)
         canon = F.when(text.rlike(rx), branch) if canon is None else canon.when(text.rlike(rx), branch)
+    return canon
+
+
+def _assemble(canon: Column) -> Column:
     parts = F.split(canon, r"\|")
     y, mo, d, h, mi, sec = (parts.getItem(i).cast("int") for i in range(6))
     stamp = F.try_make_timestamp_ntz(y, mo, d, h, mi, sec)
@@ -85,6 +79,35 @@ def parse_login(col: Column | str, formats=None) -> Column:
     return F.when(sec < 60, stamp)
 
 
+def parse_login(col: Column | str, formats=None) -> Column:
+    """Parse login text to ``timestamp_ntz``; unreadable text gives null.
+
+    Surrounding white space is ignored. The first format whose shape matches
+    rewrites the text into a fixed field order (year|month|day|hour|minute|
+    second), which is then assembled into a timestamp once. For large plans
+    prefer ``with_login``, which evaluates each stage once per row.
+    """
+    from letargo.policy import DEFAULT_LOGIN_FORMATS
+
+    c = F.col(col) if isinstance(col, str) else col
+    return _assemble(_canon_expr(strip_space(c.cast("string")), formats or DEFAULT_LOGIN_FORMATS))
+
+
+def with_login(df: DataFrame, src: str = "ultimo_login", dst: str = "login", formats=None) -> DataFrame:
+    """Add ``dst``, the parsed ``src``, in three projections.
+
+    The stripped text and its canonical form are separate columns, so each is
+    computed once per row and generated code stays small; the optimizer does
+    not merge projections that would repeat a costly expression.
+    """
+    from letargo.policy import DEFAULT_LOGIN_FORMATS
+
+    fmts = formats or DEFAULT_LOGIN_FORMATS
+    staged = df.withColumn("__login_text", strip_space(F.col(src).cast("string")))
+    staged = staged.withColumn("__login_canon", _canon_expr(F.col("__login_text"), fmts))
+    return staged.withColumn(dst, _assemble(F.col("__login_canon"))).drop("__login_text", "__login_canon")
+
+
 def idle_days(login: Column | str, as_of: dt.date, missing_days: int = 999) -> Column:
     """Whole days from ``login`` to midnight of ``as_of``, rounded down.
 

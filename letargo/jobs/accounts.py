@@ -5,10 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from letargo.functions.dates import idle_days as idle_days_col
-from letargo.functions.dates import parse_login as parse_login_col
+from letargo.functions.dates import with_login
 from letargo.functions.status import classify_status as classify_col
 from letargo.functions.status import manager_label as label_col
 from letargo.functions.text import normalize_email as email_col
@@ -37,22 +36,21 @@ def dormant_accounts(spark: SparkSession, folder: str, as_of: dt.date = RUN_DATE
 
 def parse_login(spark: SparkSession, folder: str) -> DataFrame:
     """Each user row's login text and its parsed timestamp."""
-    users = _users(spark, folder)
-    return users.select("_ord", "ultimo_login", parse_login_col("ultimo_login").alias("login"))
+    return with_login(_users(spark, folder)).select("_ord", "ultimo_login", "login")
 
 
 def idle_days(spark: SparkSession, folder: str, as_of: dt.date = RUN_DATE) -> DataFrame:
     """Idle days of every user row on ``as_of``."""
-    users = _users(spark, folder)
-    return users.select("_ord", idle_days_col(parse_login_col("ultimo_login"), as_of).alias("dias_inactivo"))
+    users = with_login(_users(spark, folder))
+    return users.select("_ord", idle_days_col("login", as_of).alias("dias_inactivo"))
 
 
 def classify_status(
     spark: SparkSession, folder: str, as_of: dt.date = RUN_DATE, inactive_days: int = 90, deactivated_days: int = 120
 ) -> DataFrame:
     """Idle days and status of every user row."""
-    users = _users(spark, folder)
-    days = idle_days_col(parse_login_col("ultimo_login"), as_of)
+    users = with_login(_users(spark, folder))
+    days = idle_days_col("login", as_of)
     return users.select("_ord", days.alias("dias_inactivo")).withColumn(
         "estado", classify_col("dias_inactivo", inactive_days, deactivated_days)
     )

@@ -100,3 +100,16 @@ ATTACH_MANAGER = f"""WITH {MANAGER_DIMENSION_CTE},
 f AS (SELECT * FROM usuarios QUALIFY row_number() OVER (PARTITION BY id_usuario ORDER BY _ord) = 1)
 SELECT f._ord, f.id_jefatura, m.nombre_jefatura, m.correo_jefatura
 FROM f LEFT JOIN mdim m ON f.id_jefatura = m.id_jefatura"""
+
+BY_QUERY = {
+    "dormant_accounts": DORMANT_ACCOUNTS,
+    "parse_login": PARSE_LOGIN,
+    "idle_days": IDLE_DAYS,
+    "classify_status": CLASSIFY_STATUS,
+    "manager_label": MANAGER_LABEL,
+    "normalize_email": NORMALIZE_EMAIL,
+    "keep_first_users": KEEP_FIRST_USERS,
+    "filter_candidates": FILTER_CANDIDATES,
+    "manager_dimension": MANAGER_DIMENSION,
+    "attach_manager": ATTACH_MANAGER,
+}

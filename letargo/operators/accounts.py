@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from letargo.functions.dates import idle_days, parse_login
+from letargo.functions.dates import idle_days, with_login
 from letargo.functions.status import classify_status
 from letargo.functions.text import normalize_email
 from letargo.operators.dedup import keep_first
@@ -34,11 +34,15 @@ def keep_first_users(users: DataFrame, order="_ord") -> DataFrame:
     return keep_first(users, "id_usuario", order)
 
 
-def with_activity(users: DataFrame, policy: Policy, login_col: str = "ultimo_login") -> DataFrame:
-    """Add ``login`` (parsed), ``dias_inactivo`` and ``estado`` to user rows."""
+def with_parsed_login(users: DataFrame, policy: Policy, login_col: str = "ultimo_login") -> DataFrame:
+    """Add ``login``, the parsed login timestamp."""
+    return with_login(users, login_col, "login", policy.login_formats)
+
+
+def with_activity(users: DataFrame, policy: Policy) -> DataFrame:
+    """Add ``dias_inactivo`` and ``estado`` to user rows that have ``login``."""
     return (
-        users.withColumn("login", parse_login(login_col, policy.login_formats))
-        .withColumn("dias_inactivo", idle_days("login", policy.as_of, policy.missing_days))
+        users.withColumn("dias_inactivo", idle_days("login", policy.as_of, policy.missing_days))
         .withColumn(
             "estado",
             classify_status("dias_inactivo", policy.inactive_days, policy.deactivated_days),

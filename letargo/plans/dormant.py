@@ -14,6 +14,7 @@ from letargo.operators.accounts import (
     keep_first_users,
     manager_dimension,
     with_activity,
+    with_parsed_login,
 )
 from letargo.policy import Policy
 
@@ -36,10 +37,12 @@ def classified_users(users: DataFrame, policy: Policy, order="_ord") -> DataFram
     """Deduplicated users with normalised address, parsed login, idle days and status.
 
     ``ultimo_login`` holds the parsed timestamp; the status filter is applied
-    by callers above the deduplication, never below it.
+    by callers above the deduplication, never below it. Logins are parsed
+    below the deduplication window, which keeps the parsing out of the status
+    filter that the optimizer pushes down to the window.
     """
     check_users(users, order if isinstance(order, str) else None)
-    firsts = keep_first_users(users, order)
+    firsts = keep_first_users(with_parsed_login(users, policy), order)
     return (
         with_activity(firsts, policy)
         .withColumn("correo", normalize_email("correo"))
