@@ -16,7 +16,6 @@ from letargo.functions.text import strip_space
 
 MESSAGE_KEY = ("run_id", "audiencia", "id_destinatario")
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 _LONG_MAX = (1 << 63) - 1
 
 
@@ -57,7 +56,8 @@ def pending(messages: DataFrame, receipts: DataFrame, run_id: str) -> DataFrame:
 
 
 def _micros(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", _EPOCH, ts)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, ts)
 
 
 def latest_receipt(receipts: DataFrame) -> DataFrame:
