@@ -3,7 +3,8 @@
 Rows arrive in increasing input position. The first row of each user id
 wins for good: per-id state remembers that an id was seen, so a later batch
 never replaces a first row. Within a batch the row with the smallest
-position wins. Logins, idle days and status are stateless projections; the
+position wins. Without a watermark the state keeps every id seen; at scale
+use the RocksDB state store provider. Logins, idle days and status are stateless projections; the
 manager dimension is a static table joined to the stream.
 """
 
@@ -14,7 +15,6 @@ from typing import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from letargo.functions.text import normalize_email
 from letargo.operators.accounts import attach_manager, filter_candidates, with_activity, with_parsed_login
@@ -27,27 +27,27 @@ _FIRST_SCHEMA = (
 )
 
 
-def _first_row(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in frames:
-            pass
+def _batch_firsts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Within one partition of a micro-batch, the smallest-position row per id."""
+    parts = [f for f in frames if len(f)]
+    if not parts:
         return
-    best = None
-    for frame in frames:
-        if len(frame):
-            cand = frame.loc[[frame["_ord"].idxmin()]]
-            if best is None or cand["_ord"].iloc[0] < best["_ord"].iloc[0]:
-                best = cand
-    if best is not None:
-        state.update((True,))
-        yield best[list(_FIRST_COLUMNS)]
-
-
-def first_rows(users: DataFrame) -> DataFrame:
-    """Streaming first-row-per-id: at most one row per id over the whole stream."""
-    return users.select(*_FIRST_COLUMNS).groupBy("id_usuario").applyInPandasWithState(
-        _first_row, _FIRST_SCHEMA, "seen boolean", "Append", GroupStateTimeout.NoTimeout
-    )
+    rows = pd.concat(parts, ignore_index=True)
+    first = rows.loc[rows.groupby("id_usuario", dropna=False, sort=False)["_ord"].idxmin()]
+    yield first[list(_FIRST_COLUMNS)]
+
+
+def first_rows(users: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Streaming first-row-per-id: at most one row per id over the whole stream.
+
+    The micro-batch is hash-partitioned by id, so all rows of an id in the
+    batch meet in one partition, where a vectorised pandas group-by keeps the
+    smallest position. Spark's stateful ``dropDuplicates`` then drops ids
+    already emitted by an earlier batch; its state holds one key per id seen.
+    """
+    n = partitions or int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    reduced = users.select(*_FIRST_COLUMNS).repartition(n, "id_usuario").mapInPandas(_batch_firsts, _FIRST_SCHEMA)
+    return reduced.dropDuplicates(["id_usuario"])
 
 
 def dormant_stream(users: DataFrame, dimension: DataFrame, policy: Policy) -> DataFrame:
