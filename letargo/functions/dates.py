@@ -71,12 +71,20 @@ def _canon_expr(text: Column, formats) -> Column:
     return canon
 
 
+def _field(canon: Column, i: int) -> Column:
+    return F.substring_index(F.substring_index(canon, "|", i + 1), "|", -1).cast("int")
+
+
 def _assemble(canon: Column) -> Column:
-    parts = F.split(canon, r"\|")
-    y, mo, d, h, mi, sec = (parts.getItem(i).cast("int") for i in range(6))
-    stamp = F.try_make_timestamp_ntz(y, mo, d, h, mi, sec)
-    # make_timestamp rolls second 60 over to the next minute; a parser rejects it.
-    return F.when(sec < 60, stamp)
+    """A timestamp from 'y|M|d|H|m|s' text; null for impossible dates or times.
+
+    Fields are cut with ``substring_index`` (no regular expression) and the
+    seconds are added to the minute, which avoids decimal seconds arithmetic.
+    """
+    y, mo, d, h, mi, sec = (_field(canon, i) for i in range(6))
+    minute = F.try_make_timestamp_ntz(y, mo, d, h, mi, F.lit(0))
+    # A parser rejects second 60; make_timestamp would roll it over.
+    return F.when(sec < 60, F.timestamp_add("SECOND", sec, minute))
 
 
 def parse_login(col: Column | str, formats=None) -> Column:

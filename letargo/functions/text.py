@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space of any Unicode kind (space, tab, no-break
-# space, line and paragraph separators). Spark's trim() removes only spaces.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form
+# feed, carriage return, space, next line, no-break space, ogham space mark,
+# en quad to hair space, line separator, paragraph separator, narrow
+# no-break space, medium mathematical space and ideographic space.
+WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # HTML-special characters and their entities; '&' must be replaced first so
 # that no entity is escaped twice.
@@ -21,9 +27,13 @@ HTML_ENTITIES = (
 
 
 def strip_space(col: Column | str) -> Column:
-    """Remove surrounding white space of any Unicode kind."""
+    """Remove surrounding white space of any Unicode kind.
+
+    Spark's one-argument trim() removes only spaces; given a character set it
+    removes any of them from both ends, without a regular expression.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def normalize_email(col: Column | str) -> Column:

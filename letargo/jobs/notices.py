@@ -18,7 +18,7 @@ from letargo.operators.ledgers import exclude_notified
 from letargo.plans import delivery
 from letargo.plans.run import NoticeRun, RunInputs
 from letargo.policy import MANAGER_AUDIENCE, RECEIPT_SCHEMA, USER_AUDIENCE, Policy, RunSettings
-from letargo.session import job_folder, table
+from letargo.session import job_folder, materialize, table
 from letargo.sources.ledger import Ledger, scan_ledger as scan_ledger_source
 
 OUTBOX_COLUMNS = (
@@ -121,7 +121,7 @@ def render_template(spark: SparkSession, folder: str, escape: bool = True) -> Da
 def run_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The run's audit settled with its receipts, written under the run id."""
     run = _run(spark, folder, "run_audit")
-    settled = settle(run.pending_audit(), _receipts(spark, folder), run.run_id).checkpoint(eager=True)
+    settled = materialize(settle(run.pending_audit(), _receipts(spark, folder), run.run_id), run.stage_path("auditoria"))
     run.audit.write_run(settled, run.run_id)
     return run.audit.read(run.run_id).select("run_id", "audiencia", "id_destinatario", "destinatario", "resultado")
 

@@ -3,10 +3,11 @@
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Instead the rows are range-partitioned and sorted, each row takes
 ``monotonically_increasing_id`` (partition index in the high bits, position
-within the partition in the low 33 bits), and the result is checkpointed so
-those ids are fixed. Per-partition row counts (one number per partition,
-bounded by the partition count) give each partition its offset, which is
-broadcast back: position = offset + index within partition + 1.
+within the partition in the low 33 bits), and the ranked rows are written
+once to a stage folder so those ids are fixed. Per-partition row counts (one
+number per partition, bounded by the partition count) give each partition
+its offset, which is broadcast back: position = offset + index within
+partition + 1.
 """
 
 from __future__ import annotations
@@ -14,17 +15,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from letargo.session import materialize
+
 _LOW_BITS = 33
 
 
-def ordinal(df: DataFrame, order_by, name: str = "orden") -> DataFrame:
+def ordinal(df: DataFrame, order_by, stage: str, name: str = "orden") -> DataFrame:
     """Add ``name``: 1-based consecutive position of each row in ``order_by`` order.
 
     ``order_by`` must give a total order (ties broken by a unique column).
     """
     spark = df.sparkSession
     cols = [order_by] if isinstance(order_by, str) else list(order_by)
-    ranked = df.orderBy(*cols).withColumn("__pos", F.monotonically_increasing_id()).checkpoint(eager=True)
+    ranked = materialize(df.orderBy(*cols).withColumn("__pos", F.monotonically_increasing_id()), stage)
     part = F.shiftright("__pos", _LOW_BITS)
     counts = sorted(
         (r["p"], r["n"]) for r in ranked.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()

@@ -1,7 +1,7 @@
 """A notice run: candidates, user notices, manager digests, outbox and audit.
 
 The run validates its inputs when it is built, before anything is read or
-written. Dormant candidates are computed once and checkpointed, because both
+written. Dormant candidates are computed once and staged as a table, because both
 branches (user notices and manager digests) and the audit read them. Ledger
 exclusions happen before any rendering, so skipped recipients cost no HTML.
 The inline banner is attached last, after every shuffle.
@@ -9,6 +9,7 @@ The inline banner is attached last, after every shuffle.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -24,6 +25,7 @@ from letargo.operators.messages import banner_part, manager_digest_html, user_no
 from letargo.operators.ordering import ordinal
 from letargo.plans.dormant import dormant_accounts
 from letargo.policy import MANAGER_AUDIENCE, USER_AUDIENCE, Policy, RunSettings
+from letargo.session import materialize
 from letargo.sources import runs
 from letargo.sources.ledger import Ledger
 
@@ -64,6 +66,10 @@ class NoticeRun:
         self.outbox = runs.outbox(spark, f"{folder}/outbox")
         self.audit = runs.audit(spark, f"{folder}/audit")
 
+    def stage_path(self, name: str) -> str:
+        """A new folder for an intermediate table of this run."""
+        return f"{self.folder}/etapas/{self.run_id}/{name}-{uuid.uuid4().hex[:8]}"
+
     @property
     def run_id(self) -> str:
         return self.settings.run_id
@@ -71,7 +77,8 @@ class NoticeRun:
     @cached_property
     def candidates(self) -> DataFrame:
         """Dormant accounts of the run, materialised once."""
-        return dormant_accounts(self.inputs.users, self.inputs.managers, self.policy).checkpoint(eager=True)
+        plan = dormant_accounts(self.inputs.users, self.inputs.managers, self.policy)
+        return materialize(plan, self.stage_path("candidatos"))
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -137,7 +144,7 @@ class NoticeRun:
     def dispatch_order(self, audiences=AUDIENCES) -> DataFrame:
         """Delivery position of every message: users by input order, then digests by id."""
         keys = self.bodies(audiences).select("audiencia", "id_destinatario", "message_id", "__rank", "__key")
-        return ordinal(keys, ["__rank", "__key"], "orden").drop("__rank", "__key")
+        return ordinal(keys, ["__rank", "__key"], self.stage_path("orden"), "orden").drop("__rank", "__key")
 
     def banner(self):
         if self.inputs.resources is None:

@@ -48,6 +48,16 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{root}/letargo/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to Parquet at a new ``path`` and read it back.
+
+    This fixes a stage's result (and any non-deterministic ids in it) and
+    cuts the lineage; unlike ``DataFrame.checkpoint`` the plan runs once.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema, fmt: str = "parquet", **options) -> DataFrame:
     """Read ``path``; a path that does not exist yet reads as zero rows."""
     try:

@@ -10,13 +10,14 @@ null-safe equality: the null key is one key.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from letargo.session import read_or_empty
+from letargo.session import materialize, read_or_empty
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,8 @@ class SnapshotTable:
         """Merge one-row-per-key ``updates``; returns the number of changed rows."""
         cols = self.schema.fieldNames()
         current = self.read()
-        changed = updates.select(*cols).exceptAll(current).checkpoint(eager=True)
+        stage = f"{self.root}_etapas/{uuid.uuid4().hex[:12]}"
+        changed = materialize(updates.select(*cols).exceptAll(current), f"{stage}/cambios")
         n = changed.count()
         if n == 0:
             return 0
@@ -46,7 +48,7 @@ class SnapshotTable:
         kept = self._bucket(current).join(F.broadcast(touched), "cubeta", "left_semi")
         c = changed.select(F.col(self.key).alias("__k"))
         kept = kept.join(c, kept[self.key].eqNullSafe(c["__k"]), "left_anti")
-        rows = kept.select(*cols).unionByName(changed).transform(self._bucket).checkpoint(eager=True)
+        rows = materialize(kept.select(*cols).unionByName(changed).transform(self._bucket), f"{stage}/cubetas")
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
