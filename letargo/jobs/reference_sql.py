@@ -352,22 +352,6 @@ RECEIPT_STREAM_WINDOWS = """SELECT run_id, audiencia, date_trunc('hour', recibid
        count(*) FILTER (WHERE ok IS NULL) AS n_sin_dato
 FROM entregas GROUP BY 1, 2, 3"""
 
-# Export A: rows with even _ord; export B: rows with odd _ord; each first row
-# per id. B's row wins for ids in B, A's row stays for the others.
-USER_SNAPSHOT_UPSERT = """WITH a AS (
-  SELECT * FROM usuarios WHERE _ord % 2 = 0 QUALIFY row_number() OVER (PARTITION BY id_usuario ORDER BY _ord) = 1
-), b AS (
-  SELECT * FROM usuarios WHERE _ord % 2 = 1 QUALIFY row_number() OVER (PARTITION BY id_usuario ORDER BY _ord) = 1
-)
-SELECT _ord, id_usuario, nombre, correo, ultimo_login, id_jefatura, area FROM b
-UNION ALL
-SELECT _ord, id_usuario, nombre, correo, ultimo_login, id_jefatura, area FROM a
-WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.id_usuario IS NOT DISTINCT FROM a.id_usuario)"""
-
-# Header normalisation gives back the user table's own names and values.
-NORMALIZE_HEADERS = "SELECT _ord, id_usuario, nombre, correo, ultimo_login, id_jefatura, area FROM usuarios"
-
-
 BY_QUERY = {
     "dormant_accounts": DORMANT_ACCOUNTS,
     "parse_login": PARSE_LOGIN,
@@ -416,9 +400,3 @@ BY_QUERY = {
     "user_stream_candidates": USER_STREAM_CANDIDATES,
     "receipt_stream_windows": RECEIPT_STREAM_WINDOWS,
 }
-
-# Queries whose input is reshaped first; their SQL restates that reshaping.
-STANDIN_BY_QUERY = {
-    "user_snapshot_upsert": USER_SNAPSHOT_UPSERT,
-    "normalize_headers": NORMALIZE_HEADERS,
-}

@@ -285,10 +285,10 @@ def _decode_batches(batches):
         records = []
         for path, content in zip(batch["path"], batch["contenido"]):
             records.extend(decode_workbook(path, bytes(content)))
-        frame = pd.DataFrame.from_records(records, columns=_OUT_COLUMNS)
-        for c in ("fila", "id_usuario", "id_jefatura"):
-            frame[c] = frame[c].astype("Int64")
-        yield frame
+        # Object columns keep 64-bit ids exact and nulls as None.
+        yield pd.DataFrame(
+            {c: pd.Series([r.get(c) for r in records], dtype=object) for c in _OUT_COLUMNS}
+        )
 
 
 def decode_files(files: DataFrame, path_col: str = "path", content_col: str = "contenido",
