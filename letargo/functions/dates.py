@@ -130,6 +130,18 @@ def idle_days(login: Column | str, as_of: dt.date, missing_days: int = 999) -> C
     return F.coalesce(days, F.lit(missing_days)).cast("int")
 
 
+def floor_to_hour(ts: Column | str) -> Column:
+    """The start of the hour holding a ``timestamp_ntz``, with no time zone involved.
+
+    ``date_trunc`` works in the session time zone; this is plain arithmetic on
+    microseconds since the epoch.
+    """
+    t = F.col(ts) if isinstance(ts, str) else ts
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, t)
+    return F.timestamp_add("MICROSECOND", -F.pmod(micros, F.lit(3_600_000_000)), t)
+
+
 def deadline_text(as_of: dt.date, grace_days: int = 14, fmt: str = "dd/MM/yyyy") -> Column:
     """The reply deadline of every notice of a run, as text."""
     return F.date_format(F.date_add(F.lit(as_of), grace_days), fmt)

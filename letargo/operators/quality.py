@@ -45,7 +45,7 @@ def user_defects(users: DataFrame, managers: DataFrame, as_of: dt.date, order: s
     text = strip_space(F.col("ultimo_login"))
     login = F.col("__login")
     empty_login = F.col("ultimo_login").isNull() | (text == "")
-    midnight = F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp_ntz")
+    midnight = F.lit(f"{as_of.isoformat()} 00:00:00").cast("timestamp_ntz")
     checks = {
         "id_nulo": F.col("id_usuario").isNull(),
         "id_repetido": F.col("__is_first").isNull(),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from letargo.functions.dates import floor_to_hour
 from letargo.operators import receipts as rc
 from letargo.operators.ledgers import exclude_notified
 from letargo.policy import MANAGER_AUDIENCE, USER_AUDIENCE
@@ -86,7 +87,7 @@ def read_journal(spark, journal: str, prefix: str = "flujo") -> DataFrame:
 
 def hourly_counts(receipts: DataFrame) -> DataFrame:
     """Receipts per run, audience and hour of ``recibido_en``, by outcome."""
-    hour = F.date_trunc("hour", F.col("recibido_en")).cast("timestamp_ntz")
+    hour = floor_to_hour("recibido_en")
     return receipts.groupBy("run_id", "audiencia", hour.alias("ventana")).agg(
         F.count(F.when(F.col("ok") == F.lit(True), 1)).alias("n_ok"),
         F.count(F.when(F.col("ok") == F.lit(False), 1)).alias("n_fallo"),

@@ -90,3 +90,24 @@ def test_hot_paths_stay_in_the_jvm_and_partitioned(spark, small, capsys):
     assert "WindowGroupLimit" in text
     scan = table(spark, small, "usuarios").select("id_usuario").where("id_jefatura = 1")
     assert "PushedFilters: [IsNotNull(id_jefatura), EqualTo(id_jefatura,1)]" in plan_text(scan, capsys)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small):
+    from letargo.operators.quality import user_defects
+    from letargo.streaming.receipts import hourly_counts
+
+    def compute():
+        users, managers = table(spark, small, "usuarios"), table(spark, small, "jefaturas")
+        return (
+            rows_of_spark(dormant_accounts(users, managers, POLICY)),
+            rows_of_spark(user_defects(users, managers, POLICY.as_of)),
+            rows_of_spark(hourly_counts(table(spark, small, "entregas"))),
+        )
+
+    base = compute()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Santiago")
+        assert compute() == base
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
