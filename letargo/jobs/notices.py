@@ -201,3 +201,19 @@ def digest_member_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     run = _run(spark, folder, "digest_member_outcomes")
     return member_outcomes(run.candidates, run.inputs.user_ledger.read())
 
+
+def digest_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of every digest of the run: members, body bytes and message bytes.
+
+    Digests grow with the share of users a manager holds; this shows, before
+    delivery, which ones approach mail-size limits.
+    """
+    run = _run(spark, folder, "digest_sizes")
+    msgs = run.messages(audiences=(MANAGER_AUDIENCE,), with_order=False)
+    members = run.summary.select("id_jefatura", "n_candidatos")
+    sized = msgs.select(
+        F.col("id_destinatario").alias("id_jefatura"),
+        F.octet_length("html").cast("long").alias("bytes_html"),
+        F.octet_length("mime").cast("long").alias("bytes_mime"),
+    )
+    return sized.join(members, "id_jefatura", "inner").select("id_jefatura", "n_candidatos", "bytes_html", "bytes_mime")

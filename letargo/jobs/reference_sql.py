@@ -352,6 +352,18 @@ RECEIPT_STREAM_WINDOWS = """SELECT run_id, audiencia, date_trunc('hour', recibid
        count(*) FILTER (WHERE ok IS NULL) AS n_sin_dato
 FROM entregas GROUP BY 1, 2, 3"""
 
+DORMANCY_FORECAST = f"""WITH {CLASSIFIED_USERS_CTE},
+f AS (
+  SELECT _ord, id_usuario, estado, dias_inactivo,
+         CASE WHEN dias_inactivo < 90 THEN 'Inactivo' WHEN dias_inactivo < 120 THEN 'Desactivado' END AS proximo_estado,
+         CASE WHEN dias_inactivo < 90 THEN 90 - dias_inactivo WHEN dias_inactivo < 120 THEN 120 - dias_inactivo END
+           AS dias_para_cambio
+  FROM statused
+)
+SELECT _ord, id_usuario, estado, dias_inactivo, proximo_estado, CAST(dias_para_cambio AS INTEGER) AS dias_para_cambio,
+       CAST(DATE '2026-07-01' + dias_para_cambio AS DATE) AS fecha_cambio
+FROM f WHERE proximo_estado IS NOT NULL AND dias_para_cambio <= 30"""
+
 BY_QUERY = {
     "dormant_accounts": DORMANT_ACCOUNTS,
     "parse_login": PARSE_LOGIN,
@@ -399,4 +411,5 @@ BY_QUERY = {
     "next_run_queue": NEXT_RUN_QUEUE,
     "user_stream_candidates": USER_STREAM_CANDIDATES,
     "receipt_stream_windows": RECEIPT_STREAM_WINDOWS,
+    "dormancy_forecast": DORMANCY_FORECAST,
 }

@@ -141,3 +141,8 @@ def repeat_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_error_kinds(spark: SparkSession, folder: str) -> DataFrame:
     return receipts.error_kinds(table(spark, folder, "entregas"))
+
+
+def dormancy_forecast(spark: SparkSession, folder: str, as_of: dt.date = RUN_DATE, horizon_days: int = 30) -> DataFrame:
+    """Accounts that turn Inactivo or Desactivado within ``horizon_days`` of ``as_of``."""
+    return reports.dormancy_forecast(_classified(spark, folder, as_of), as_of, horizon_days)

@@ -132,3 +132,26 @@ def top_managers(summary: DataFrame, k: int = 10) -> DataFrame:
         "n_candidatos",
         "etiqueta",
     )
+
+
+def dormancy_forecast(classified: DataFrame, as_of: dt.date, horizon_days: int = 30, inactive=90, deactivated=120):
+    """Accounts whose status will rise within ``horizon_days`` if nobody logs in.
+
+    For an Activo account the next threshold is ``inactive``, for an Inactivo
+    one ``deactivated``; the change happens on the day idle days reach it.
+    Accounts with a null (never readable) login are already Desactivado.
+    """
+    days = F.col("dias_inactivo")
+    nxt = F.when(days < inactive, F.lit(inactive)).when(days < deactivated, F.lit(deactivated))
+    label = F.when(days < inactive, F.lit("Inactivo")).when(days < deactivated, F.lit("Desactivado"))
+    wait = nxt - days
+    rows = classified.select("_ord", "id_usuario", "estado", "dias_inactivo", label.alias("proximo_estado"), wait.alias("dias_para_cambio"))
+    return rows.where(F.col("proximo_estado").isNotNull() & (F.col("dias_para_cambio") <= horizon_days)).select(
+        "_ord",
+        "id_usuario",
+        "estado",
+        "dias_inactivo",
+        "proximo_estado",
+        F.col("dias_para_cambio").cast("int").alias("dias_para_cambio"),
+        F.date_add(F.lit(as_of), F.col("dias_para_cambio").cast("int")).alias("fecha_cambio"),
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -46,6 +47,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, float) and v.is_integer():
         return int(v)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime.combine(v, dt.time())
     return v
 
 

@@ -143,3 +143,12 @@ def test_missing_ledger_reads_empty_and_is_created(spark, scratch):
     assert [r[0] for r in ledger.scan().collect()] == ["a@x.test"]
     assert spark.read.parquet(f"{scratch}/nuevo/lote=uno").columns == ["correo"]
     assert ledger.append(spark.createDataFrame([], "correo string")) is None
+
+
+def test_digest_sizes_match_stored_messages(spark, tiny):
+    sizes = {r["id_jefatura"]: r for r in notices.digest_sizes(spark, tiny).collect()}
+    msgs = notices.build_messages(spark, tiny).where("audiencia = 'jefatura'").collect()
+    assert sizes and set(sizes) == {m["id_destinatario"] for m in msgs}
+    for m in msgs:
+        assert sizes[m["id_destinatario"]]["bytes_html"] == len(m["html"].encode("utf-8"))
+        assert sizes[m["id_destinatario"]]["bytes_mime"] == len(m["mime"].encode("utf-8"))
