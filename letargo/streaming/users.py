@@ -10,9 +10,11 @@ manager dimension is a static table joined to the stream.
 
 from __future__ import annotations
 
+import sys
 from typing import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +22,10 @@ from letargo.functions.text import normalize_email
 from letargo.operators.accounts import attach_manager, filter_candidates, with_activity, with_parsed_login
 from letargo.policy import Policy
 
+# Functions of this module run inside Python workers; ship them by value so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _FIRST_COLUMNS = ("_ord", "id_usuario", "nombre", "correo", "login", "id_jefatura", "area")
 _FIRST_SCHEMA = (
     "_ord bigint, id_usuario bigint, nombre string, correo string, login timestamp_ntz, "
