@@ -152,11 +152,15 @@ class NoticeRun:
         return banner_part(self.inputs.resources, self.settings.banner_name, self.settings.banner_cid)
 
     def messages(self, audiences=AUDIENCES, with_order: bool = True) -> DataFrame:
-        """Complete messages (with ``mime``, ``tiene_banner`` and optionally ``orden``)."""
+        """Complete messages (with ``mime``, ``tiene_banner`` and optionally ``orden``).
+
+        With the order, the bodies are built once, sorted by dispatch key and
+        numbered in that same pass; joining numbered keys back by message id
+        would build every body twice and shuffle all of them a second time.
+        """
         bodies = self.bodies(audiences)
         if with_order:
-            order = self.dispatch_order(audiences).select("message_id", "orden")
-            bodies = bodies.join(order, "message_id", "inner")
+            bodies = ordinal(bodies, ["__rank", "__key"], self.stage_path("mensajes"), "orden")
         else:
             bodies = bodies.withColumn("orden", F.lit(None).cast("long"))
         return with_mime(bodies.drop("__rank", "__key"), self._subjects(), self.banner())
