@@ -2,15 +2,17 @@
 
 Login text is parsed against an explicit list of day-first formats, so that
 the row order of the input can never change how a value is read. Each format
-is compiled into an anchored regular expression and its fields are assembled
-with ``try_make_timestamp_ntz``, which gives null for impossible dates such as
-31/02. Formats have disjoint shapes, so trying them in order is the same as
-picking the one whose shape matches.
+is expanded into the text shapes it accepts (digits written as 9); a row's
+shape, found with one ``translate``, picks its format from a literal map and
+says where each field sits, so no regular expression runs per row. Fields are
+assembled with ``try_make_timestamp_ntz``, which gives null for impossible
+dates such as 31/02.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -53,58 +55,91 @@ def compile_format(fmt: str) -> tuple[str, list[str]]:
 
 
 _ORDER = ("year", "month", "day", "hour", "minute", "second")
+_DIGITS = "0123456789"
 
 
-def _canonical(fmt: str) -> tuple[str, str]:
-    """(regex, replacement) that rewrites text of ``fmt`` as y|M|d|H|m|s."""
-    rx, names = compile_format(fmt)
-    fields = [f"${names.index(n) + 1}" if n in names else "0" for n in _ORDER]
-    return rx, "|".join(fields)
+def format_shapes(fmt: str) -> dict[str, tuple[int, ...]]:
+    """Every text shape ``fmt`` accepts, with where each field sits in it.
 
-
-def _canon_expr(text: Column, formats) -> Column:
-    canon = None
+    A shape is the text with each digit written as ``9`` (``d/M/yyyy`` gives
+    ``9/9/9999``, ``99/9/9999`` and so on). Its value is the 1-based start and
+    the length of year, month, day, hour, minute and second, length 0 for a
+    field the format lacks. Fields are digit runs between non-digit
+    separators, so a shape fixes every field's place.
+    """
+    compile_format(fmt)
+    tokens = re.findall(r"yyyy|dd|MM|HH|mm|ss|d|M|H|.", fmt)
+    if any(t.isdigit() for t in tokens):
+        raise ValueError(f"digits are not allowed as separators in {fmt!r}")
+    widths = [
+        ((1, 2) if t in ("d", "M", "H") else (len(t),)) if t in _FIELDS else (None,) for t in tokens
+    ]
+    shapes = {}
+    for combo in itertools.product(*widths):
+        shape, pos, spans = [], 1, {}
+        for token, width in zip(tokens, combo):
+            if width is None:
+                shape.append(token)
+                pos += len(token)
+            else:
+                spans[_FIELDS[token][0]] = (pos, width)
+                shape.append("9" * width)
+                pos += width
+        shapes["".join(shape)] = tuple(v for name in _ORDER for v in spans.get(name, (0, 0)))
+    return shapes
+
+
+def _layout(text: Column, formats) -> Column:
+    """The field layout of ``text`` as array<int>, null when no format fits.
+
+    Formats are looked up by shape in one literal map; when two formats share
+    a shape the earlier one wins.
+    """
+    entries: dict[str, tuple[int, ...]] = {}
     for fmt in formats:
-        rx, rep = _canonical(fmt)
-        branch = F.regexp_replace(text, rx, rep)
-        canon = F.when(text.rlike(rx), branch) if canon is None else canon.when(text.rlike(rx), branch)
-    return canon
+        for shape, spans in format_shapes(fmt).items():
+            entries.setdefault(shape, spans)
+    table = F.create_map(
+        *[x for shape, spans in entries.items() for x in (F.lit(shape), F.array(*[F.lit(v) for v in spans]))]
+    )
+    return F.try_element_at(table, F.translate(text, _DIGITS, "9" * len(_DIGITS)))
 
 
-def _field(canon: Column, i: int) -> Column:
-    return F.substring_index(F.substring_index(canon, "|", i + 1), "|", -1).cast("int")
+def _assemble(text: Column, layout: Column) -> Column:
+    """A timestamp from ``text`` cut by ``layout``; null for impossible dates or times.
 
+    Absent fields count as 0. The seconds are added to the minute, which
+    avoids decimal seconds arithmetic.
+    """
 
-def _assemble(canon: Column) -> Column:
-    """A timestamp from 'y|M|d|H|m|s' text; null for impossible dates or times.
+    def field(i: int) -> Column:
+        start, length = layout.getItem(2 * i), layout.getItem(2 * i + 1)
+        return F.when(length > 0, text.substr(start, length).cast("int")).otherwise(F.lit(0))
 
-    Fields are cut with ``substring_index`` (no regular expression) and the
-    seconds are added to the minute, which avoids decimal seconds arithmetic.
-    """
-    y, mo, d, h, mi, sec = (_field(canon, i) for i in range(6))
+    y, mo, d, h, mi, sec = (field(i) for i in range(6))
     minute = F.try_make_timestamp_ntz(y, mo, d, h, mi, F.lit(0))
     # A parser rejects second 60; make_timestamp would roll it over.
-    return F.when(sec < 60, F.timestamp_add("SECOND", sec, minute))
+    return F.when(layout.isNotNull() & (sec < 60), F.timestamp_add("SECOND", sec, minute))
 
 
 def parse_login(col: Column | str, formats=None) -> Column:
     """Parse login text to ``timestamp_ntz``; unreadable text gives null.
 
-    Surrounding white space is ignored. The first format whose shape matches
-    rewrites the text into a fixed field order (year|month|day|hour|minute|
-    second), which is then assembled into a timestamp once. For large plans
-    prefer ``with_login``, which evaluates each stage once per row.
+    Surrounding white space is ignored. The text's shape picks the first
+    format that accepts it, and the fields are cut out by position. For large
+    plans prefer ``with_login``, which evaluates each stage once per row.
     """
     from letargo.policy import DEFAULT_LOGIN_FORMATS
 
     c = F.col(col) if isinstance(col, str) else col
-    return _assemble(_canon_expr(strip_space(c.cast("string")), formats or DEFAULT_LOGIN_FORMATS))
+    text = strip_space(c.cast("string"))
+    return _assemble(text, _layout(text, formats or DEFAULT_LOGIN_FORMATS))
 
 
 def with_login(df: DataFrame, src: str = "ultimo_login", dst: str = "login", formats=None) -> DataFrame:
     """Add ``dst``, the parsed ``src``, in three projections.
 
-    The stripped text and its canonical form are separate columns, so each is
+    The stripped text and its field layout are separate columns, so each is
     computed once per row and generated code stays small; the optimizer does
     not merge projections that would repeat a costly expression.
     """
@@ -112,8 +147,9 @@ def with_login(df: DataFrame, src: str = "ultimo_login", dst: str = "login", for
 
     fmts = formats or DEFAULT_LOGIN_FORMATS
     staged = df.withColumn("__login_text", strip_space(F.col(src).cast("string")))
-    staged = staged.withColumn("__login_canon", _canon_expr(F.col("__login_text"), fmts))
-    return staged.withColumn(dst, _assemble(F.col("__login_canon"))).drop("__login_text", "__login_canon")
+    staged = staged.withColumn("__login_layout", _layout(F.col("__login_text"), fmts))
+    parsed = _assemble(F.col("__login_text"), F.col("__login_layout"))
+    return staged.withColumn(dst, parsed).drop("__login_text", "__login_layout")
 
 
 def idle_days(login: Column | str, as_of: dt.date, missing_days: int = 999) -> Column:

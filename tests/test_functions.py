@@ -8,7 +8,7 @@ from email.header import decode_header, make_header
 import pytest
 from pyspark.sql import functions as F
 
-from letargo.functions.dates import idle_days, parse_login, with_login
+from letargo.functions.dates import format_shapes, idle_days, parse_login, with_login
 from letargo.functions.mime import encode_header_text, inline_image_part, message
 from letargo.functions.status import classify_status, manager_label
 from letargo.functions.template import Template
@@ -37,6 +37,9 @@ LOGINS = [
     (None, None),
     ("29/02/2024", dt.datetime(2024, 2, 29)),
     ("29/02/2025", None),
+    ("٠٢/٠٤/٢٠٢٦", None),
+    ("002/04/2026", None),
+    ("2026-04-02T10:00:00", None),
 ]
 
 
@@ -48,6 +51,23 @@ def test_parse_login_formats(spark):
     assert staged == got
 
 
+def test_format_shapes_place_every_field():
+    shapes = format_shapes("d/M/yyyy H:mm")
+    assert len(shapes) == 8
+    # year at 6 for 4 digits, month at 4, day at 1 (two digits), hour at 11, minute at 13.
+    assert shapes["99/9/9999 9:99"] == (6, 4, 4, 1, 1, 2, 11, 1, 13, 2, 0, 0)
+    assert format_shapes("yyyy-MM-dd") == {"9999-99-99": (1, 4, 6, 2, 9, 2, 0, 0, 0, 0, 0, 0)}
+    with pytest.raises(ValueError):
+        format_shapes("d/M/yyyy 9")
+
+
+def test_earlier_format_wins_a_shared_shape(spark):
+    df = spark.createDataFrame([("01/02/2026",)], "t string")
+    day_first = df.select(parse_login("t", ("d/M/yyyy", "MM/dd/yyyy"))).first()[0]
+    month_first = df.select(parse_login("t", ("MM/dd/yyyy", "d/M/yyyy"))).first()[0]
+    assert (day_first, month_first) == (dt.datetime(2026, 2, 1), dt.datetime(2026, 1, 2))
+
+
 @pytest.mark.parametrize(
     "login,days",
     [
