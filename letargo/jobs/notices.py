@@ -163,7 +163,7 @@ def next_run_queue(spark: SparkSession, folder: str) -> DataFrame:
     first = standard_run(spark, folder, work)
     first.write()
     delivery.reconcile_run(first, _receipts(spark, folder), f"{work}/journal")
-    second = standard_run(spark, folder, work, run_id=f"{RUN_ID}b")
+    second = first.rerun(f"{RUN_ID}b")
     return second.write().select("audiencia", "id_destinatario", "destinatario")
 
 

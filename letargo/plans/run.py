@@ -9,6 +9,7 @@ The inline banner is attached last, after every shuffle.
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
@@ -74,6 +75,18 @@ class NoticeRun:
     def run_id(self) -> str:
         return self.settings.run_id
 
+    def rerun(self, run_id: str) -> NoticeRun:
+        """Another run on the same inputs and date, stored beside this one.
+
+        Users, managers and run date are unchanged, so the new run starts from
+        this run's staged candidates instead of classifying every user again;
+        ledgers are read afresh, so appends made since this run are seen.
+        """
+        settings = dataclasses.replace(self.settings, run_id=run_id)
+        again = NoticeRun(self.spark, self.inputs, self.policy, settings, self.folder)
+        again.__dict__["candidates"] = self.candidates
+        return again
+
     @cached_property
     def candidates(self) -> DataFrame:
         """Dormant accounts of the run, materialised once."""
