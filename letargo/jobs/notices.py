@@ -15,7 +15,7 @@ from letargo.functions.template import load_template
 from letargo.jobs import RUN_DATE, RUN_ID, SENDER
 from letargo.operators.audit import settle
 from letargo.operators.ledgers import exclude_notified
-from letargo.plans import delivery
+from letargo.plans import delivery, history
 from letargo.plans.run import NoticeRun, RunInputs
 from letargo.policy import MANAGER_AUDIENCE, RECEIPT_SCHEMA, USER_AUDIENCE, Policy, RunSettings
 from letargo.session import job_folder, materialize, table
@@ -167,6 +167,27 @@ def next_run_queue(spark: SparkSession, folder: str) -> DataFrame:
     return second.write().select("audiencia", "id_destinatario", "destinatario")
 
 
+def ledger_growth_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay every run named in the receipts, oldest first, and report ledger growth.
+
+    Each run queues on its own date against the ledgers as the earlier runs
+    left them, is reconciled with its receipts, and appends its delivered
+    addresses; per run and audience the result counts messages queued,
+    delivered and appended to the ledger. This shows how fast the ledgers
+    grow and how much each run's queue shrinks because of earlier runs.
+    """
+    work = job_folder(spark, "ledger_growth_by_run")
+    receipts = _receipts(spark, folder)
+    schedule = history.recorded_runs(receipts)
+    journal = f"{work}/journal"
+
+    def make_run(run_id, day):
+        return standard_run(spark, folder, work, run_id=run_id, as_of=day)
+
+    history.replay(make_run, schedule, receipts, journal)
+    return history.ledger_growth(spark, work, journal, schedule)
+
+
 def scan_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The user ledger as stored, blank lines skipped."""
     return scan_ledger_source(spark, f"{folder}/notificados_usuario.parquet")

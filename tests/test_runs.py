@@ -152,3 +152,49 @@ def test_digest_sizes_match_stored_messages(spark, tiny):
     for m in msgs:
         assert sizes[m["id_destinatario"]]["bytes_html"] == len(m["html"].encode("utf-8"))
         assert sizes[m["id_destinatario"]]["bytes_mime"] == len(m["mime"].encode("utf-8"))
+
+
+def test_replayed_runs_never_requeue_earlier_deliveries(spark, tiny, scratch):
+    from letargo.plans import history
+
+    receipts = table(spark, tiny, "entregas")
+    schedule = history.recorded_runs(receipts)
+    assert [d for _, d in schedule] == sorted(d for _, d in schedule)
+    journal = f"{scratch}/journal"
+
+    def make_run(run_id, day):
+        return notices.standard_run(spark, tiny, scratch, run_id=run_id, as_of=day)
+
+    runs = history.replay(make_run, schedule, receipts, journal)
+    growth = {(r["run_id"], r["audiencia"]): r for r in history.ledger_growth(spark, scratch, journal, schedule).collect()}
+
+    appended = delivery.read_journal(spark, journal)
+    seen = {"usuario": set(), "jefatura": set()}
+    for run in runs:
+        stored = run.outbox.read(run.run_id).collect()
+        mine = appended.where(F.col("lote") == run.run_id).collect()
+        for audience in ("usuario", "jefatura"):
+            queued = [r["destinatario"] for r in stored if r["audiencia"] == audience]
+            # No address delivered by an earlier run is queued again.
+            assert not seen[audience] & set(queued)
+            added = [r["correo"] for r in mine if r["audiencia"] == audience]
+            assert set(added) <= set(queued)
+            row = growth.get((run.run_id, audience))
+            assert (row["en_cola"], row["anotados"]) == (len(queued), len(added))
+            assert row["anotados"] <= row["entregados"] <= row["en_cola"]
+            seen[audience] |= set(added)
+
+    # The first run sees only the seed ledgers, as a standalone run on its date does.
+    first_id, first_day = schedule[0]
+    alone = notices.standard_run(spark, tiny, f"{scratch}/alone", run_id=first_id, as_of=first_day)
+    alone_rows = alone.write().groupBy("audiencia").count().collect()
+    for r in alone_rows:
+        assert growth[(first_id, r["audiencia"])]["en_cola"] == r["count"]
+
+
+def test_run_date_needs_a_dated_id():
+    from letargo.plans.history import run_date
+
+    assert run_date("run-20260701") == dt.date(2026, 7, 1)
+    with pytest.raises(ValueError):
+        run_date("run-otra")
