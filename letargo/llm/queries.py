@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from letargo.llm import decontamination, exact_dedup, mixing, privacy, quality, token_files
+from letargo.llm import cross_entropy, decontamination, exact_dedup, main_text, mixing, privacy, quality, token_files
 from letargo.session import job_folder, table
 
 QUALITY_FROM = 0.7
@@ -61,3 +61,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels").where(~quality.held_out(F.col("doc_id")))
     scored = quality.score(docs, quality.train(docs, labels.withColumnRenamed("quality", "label")))
     return scored.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= QUALITY_FROM).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text.extract(table(spark, folder, "pages"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much closer each document is to well-rated text than to all text."""
+    docs = table(spark, folder, "documents")
+    good = table(spark, folder, "labels").where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).select("doc_id")
+    return cross_entropy.score(docs, docs.join(good, "doc_id", "left_semi"), job_folder(spark, "language-models"))
