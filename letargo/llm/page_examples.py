@@ -43,7 +43,7 @@ PAGES = (
     """<html><body><div class="notice cookie consent"><p>This page stores small files on your device.</p></div><header><p>City council, official pages</p></header>
 <article data-main><header data-rest><p>Published on Monday by the press office</p></header><h1>Bridge works begin</h1><p>The old bridge closes for eleven weeks.</p><h3>Detours</h3><ul><li>Cars use the ring road.</li><li>Buses stop at the market.</li></ul><table><tr><th>Phase</th><th>Weeks</th></tr><tr><td>Deck</td><td>6</td></tr></table>
 <aside data-rest><p>Also read: how the bridge was built.</p></aside><p>Walkers can cross at all times.</p><footer data-rest><p>Filed under roads.</p></footer></article>
-<section class="comments"><h3>Readers say</h3><article class="comment"><p>Eleven weeks is far too long for such a small bridge.</p></article><article class="comment"><p>At least we can walk.</p></article></section>
+<section class="comments"><h3>Readers say</h3><div class="comment"><p>Eleven weeks is far too long for such a small bridge.</p></div><div class="comment"><p>At least we can walk.</p></div></section>
 <form class="newsletter"><p>News from the council by mail</p><label>Address</label><input></form><footer><div>Town hall, first floor</div></footer></body></html>""",
     """<html><body><nav><div><a href="/">Front page</a></div></nav><div class="ad banner"><p>New boots for the mountains.</p></div>
 <main data-main><h1>Three walks near the lake</h1><section><h2>The short one</h2><p>Start at the mill and keep the water on your left.</p><figure><figcaption>The mill in June</figcaption></figure></section><section><h2>The long one</h2><div>It takes all day, so bring food.</div><blockquote><p>The view is worth it.</p></blockquote></section></main>
