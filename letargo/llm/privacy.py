@@ -7,8 +7,8 @@ near an entity discloses it: a word is revealing when it stands near one entity
 entity, and seeing the word makes the entity at least ``bits`` bits more likely.
 Such words are marked wherever they stand, for removal or a general label.
 
-Word tables stay distributed. Tasks get a bitmap of ``BITMAP_BITS`` bits of the words
-in question, which only saves rows; an exact join follows.
+Word tables stay distributed. Tasks get a bitmap of the words in question, of a
+fixed size, which only saves rows; an exact join follows.
 """
 
 from __future__ import annotations
@@ -21,11 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from letargo.llm.words import ALNUM, mix, slices, words
+from letargo.llm.sketches import in_bitmap, key_bitmap
+from letargo.llm.words import ALNUM, slices, words
 from letargo.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
-BITMAP_BITS = 1 << 26
 REACH = 60  # characters on either side of an entity whose words count as near
 
 _HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -99,35 +99,12 @@ def hash_bytes(value: str) -> int:
     return xxhash.xxh3_64_intdigest(value.encode()) - (1 << 63)
 
 
-def _slot(terms: np.ndarray) -> np.ndarray:
-    return (mix(terms.view(np.uint64)) & np.uint64(BITMAP_BITS - 1)).astype(np.int64)
-
-
-def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.record_batch([pa.array(_slot(batch["term"].to_numpy()))], names=["slot"])
-
-
-def _bitmap(terms: DataFrame) -> np.ndarray:
-    """One bit per slot that any of ``terms`` falls into, as bytes."""
-    slots = terms.select("term").mapInArrow(_slots, "slot long")
-    bytes_ = slots.groupBy(F.shiftright("slot", 3).alias("at")).agg(F.bit_or(F.expr("shiftleft(1, cast(slot & 7 as int))")).alias("bits")).toPandas()
-    bitmap = np.zeros(BITMAP_BITS >> 3, np.uint8)
-    bitmap[bytes_["at"]] = bytes_["bits"]
-    return bitmap
-
-
-def _held(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
-    slot = _slot(hashes.view(np.int64))
-    return np.flatnonzero(bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
-
-
 def _term_documents(bitmap) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
                 hashes, bounds = words(part, ALNUM)
-                held = _held(hashes, bitmap.value)
+                held = in_bitmap(hashes, bitmap.value)
                 doc = np.searchsorted(bounds, held, "right")
                 pairs = np.unique(np.stack([hashes[held].view(np.int64), doc]), axis=1)
                 terms, n = np.unique(pairs[0], return_counts=True)
@@ -143,7 +120,7 @@ def revealing_terms(docs: DataFrame, folder: str, support: int, share: float, bi
         near.groupBy("entity", "term", "around").count().groupBy("entity", "term").agg(F.sum("count").alias("both"), F.count(F.lit(1)).alias("surroundings")).where(F.col("surroundings") >= support),
         f"{folder}/pairs",
     )
-    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(pairs.select("term").distinct()))
+    bitmap = docs.sparkSession.sparkContext.broadcast(key_bitmap(pairs, "term"))
     with_term = docs.select("text").mapInArrow(_term_documents(bitmap), "term long, n long").groupBy("term").agg(F.sum("n").alias("with_term"))
     with_entity = near.groupBy("entity", "term").count().groupBy("entity").agg(F.max("count").alias("with_entity"))
     given = F.col("both") / F.col("with_term")
@@ -161,7 +138,7 @@ def _scan(bitmap) -> Callable:
             maybe: list[list[dict]] = [[] for _ in texts]
             for part in slices(batch["text"]):
                 hashes, bounds = words(part, ALNUM)
-                held = _held(hashes, bitmap.value)
+                held = in_bitmap(hashes, bitmap.value)
                 doc = np.searchsorted(bounds, held, "right") - 1
                 for i in np.unique(doc).tolist():
                     spans = [m.span() for m in _TERM.finditer(texts[part.first + i])]
@@ -190,7 +167,7 @@ def find_private(docs: DataFrame, folder: str, support: int = 3, share: float =
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     terms = revealing_terms(docs, folder, support, share, bits)
-    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(terms))
+    bitmap = docs.sparkSession.sparkContext.broadcast(key_bitmap(terms, "term"))
     rows = materialize(docs.mapInArrow(_scan(bitmap), f"doc_id long, text_key long, base {_SPANS}, maybe array<struct<term:long,start:int,end:int>>"), f"{folder}/spans")
     span = F.struct(F.lit("term").alias("kind"), F.col("m.start").alias("start"), F.col("m.end").alias("end"))
     held = (

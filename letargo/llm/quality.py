@@ -150,3 +150,18 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 def held_out(doc_id: Column) -> Column:
     """Whether an id belongs to the quarter of rows that models never learn from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def _select(model, least: float) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"]):
+                scores = vote(model.value, describe(part))
+                yield batch.slice(part.first, len(scores)).filter(pa.array(scores >= least))
+
+    return run
+
+
+def select_good(docs: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score at least ``least``, with all their columns."""
+    return docs.mapInArrow(_select(docs.sparkSession.sparkContext.broadcast(model), least), docs.schema)

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from letargo.llm import cross_entropy, decontamination, exact_dedup, main_text, mixing, privacy, quality, token_files
+from letargo.llm import cross_entropy, decontamination, exact_dedup, main_text, mixing, ngram_join, privacy, quality, token_files
 from letargo.session import job_folder, table
 
 QUALITY_FROM = 0.7
@@ -73,3 +73,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     good = table(spark, folder, "labels").where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).select("doc_id")
     return cross_entropy.score(docs, docs.join(good, "doc_id", "left_semi"), job_folder(spark, "language-models"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 90 % of their three-word sequences."""
+    return ngram_join.near_duplicates(table(spark, folder, "documents"), job_folder(spark, "near-duplicates"), size=3, percent=90)
