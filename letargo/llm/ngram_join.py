@@ -6,7 +6,8 @@ holds the overlap of every pair. Most of that product is never formed:
 - Documents with equal sets share one row.
 - Two sets of ``n`` n-grams or fewer can only reach the threshold if they share one of the
   first ``n - ceil(threshold * n) + 1`` in any fixed order. Only these columns are
-  multiplied, rarest first, so common passages stay out of them.
+  multiplied. The order puts n-grams last that a first look at the leading columns found
+  in several sets, and common ones behind rare ones, so shared passages stay out of the product.
 - Pairs whose sizes alone rule the threshold out are discarded.
 
 What is left is counted exactly. As the result is components, a column with many similar
@@ -69,8 +70,8 @@ def _frequencies(size: int) -> Callable:
     return run
 
 
-def _rows(size: int, percent: int, levels) -> Callable:
-    """Set id, size and leading columns of each document, rarest first."""
+def _rows(size: int, percent: int, levels, shared=None) -> Callable:
+    """Set id, size and leading columns of each document, rarest first, those known to be shared last."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,7 +79,10 @@ def _rows(size: int, percent: int, levels) -> Callable:
                 found = distinct_shingles(part, size)
                 n = np.diff(found.bounds)
                 doc = np.repeat(np.arange(len(n)), n)
-                order = np.lexsort((found.hashes, levels.value[_cell(found.hashes)], doc))
+                level = levels.value[_cell(found.hashes)]
+                if shared is not None:
+                    level[in_bitmap(found.hashes, shared.value)] += 64
+                order = np.lexsort((found.hashes, level, doc))
                 lead = np.where(n > 0, n + (-percent * n // 100) + 1, 0)
                 rank = np.arange(len(doc)) - found.bounds[doc]
                 kept = found.hashes[order][rank < lead[doc]].view(np.int64)
@@ -173,7 +177,13 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
     levels = np.zeros(CELLS, np.uint8)
     for row in blocks.toLocalIterator():
         levels[row["at"] : row["at"] + BLOCK] = np.log2(np.frombuffer(row["counts"], np.int64) + 1)
-    rows = materialize(docs.mapInArrow(_rows(size, percent, context.broadcast(levels)), "doc_id long, set_id long, n_shingles long, columns array<long>"), f"{folder}/rows")
+    levels = context.broadcast(levels)
+    schema = "doc_id long, set_id long, n_shingles long, columns array<long>"
+    half = F.shiftright("set_id", 32).cast("int")
+    leading = docs.mapInArrow(_rows(size, percent, levels), schema).select(half.alias("half"), F.explode("columns").alias("column"))
+    repeated = leading.groupBy("column").agg(F.min("half").alias("low"), F.max("half").alias("high")).where("low != high")
+    shared = context.broadcast(key_bitmap(repeated, "column"))
+    rows = materialize(docs.mapInArrow(_rows(size, percent, levels, shared), schema), f"{folder}/rows")
 
     sets = rows.where("n_shingles > 0").groupBy(F.col("set_id").alias("id")).agg(F.min("doc_id").alias("first_id"))
     cells = rows.select(F.explode("columns").alias("column"), F.col("set_id").alias("id"), F.col("n_shingles").alias("n"))
