@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from letargo.llm import cross_entropy, decontamination, exact_dedup, main_text, mixing, ngram_join, privacy, quality, token_files
+from letargo.llm import cross_entropy, decontamination, exact_dedup, main_text, mixing, ngram_join, privacy, quality, repeated_text, token_files
 from letargo.session import job_folder, table
 
 QUALITY_FROM = 0.7
@@ -78,3 +78,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word sequences."""
     return ngram_join.near_duplicates(table(spark, folder, "documents"), job_folder(spark, "near-duplicates"), size=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that stand anywhere else."""
+    left = repeated_text.remove_repeats(table(spark, folder, "documents"), job_folder(spark, "repeated-passages"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
