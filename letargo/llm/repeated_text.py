@@ -29,6 +29,7 @@ from letargo.session import materialize
 
 GRAM = 64
 SHARD_BYTES = 1 << 20
+_SPAN = pa.schema([(n, pa.int64()) for n in ("doc_id", "text_key", "start", "end")])
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -122,17 +123,20 @@ def _shard_spans(length: int) -> Callable:
     """Judge sorted excerpts in shards that end between two hashes."""
 
     def spans(rows: list[tuple]) -> pa.RecordBatch:
-        text, position = repeated_starts([r[4] for r in rows], length)
+        different: dict[bytes, int] = {}
+        which = [different.setdefault(r[4], len(different)) for r in rows]
+        text, position = repeated_starts(list(different), length)
         new = np.ones(len(text), bool)
         new[1:] = (text[1:] != text[:-1]) | (position[1:] != position[:-1] + 1)
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(text))[: len(first)] - 1
-        own = [rows[i] for i in text[first].tolist()]
-        start = np.array([r[3] for r in own], np.int64)
-        return pa.record_batch(
-            [pa.array([r[1] for r in own], pa.int64()), pa.array([r[2] for r in own], pa.int64()), pa.array(start + position[first]), pa.array(start + position[last] + length)],
-            names=["doc_id", "text_key", "start", "end"],
-        )
+        found: list[list[tuple[int, int]]] = [[] for _ in different]
+        for i, start, end in zip(text[first].tolist(), position[first].tolist(), (position[last] + length).tolist(), strict=True):
+            found[i].append((start, end))
+        for i in np.flatnonzero(np.bincount(which) > 1).tolist():
+            found[i] = [(0, -1)]  # an excerpt with a copy is repeated as a whole
+        out = [(r[1], r[2], r[3] + s, r[3] + (e if e >= 0 else len(r[4]))) for r, i in zip(rows, which, strict=True) for s, e in found[i]]
+        return pa.RecordBatch.from_pylist([dict(zip(_SPAN.names, o, strict=True)) for o in out], schema=_SPAN)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
