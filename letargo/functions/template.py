@@ -19,9 +19,6 @@ from letargo.functions.text import as_text, html_escape
 # '{{', optional spaces, a name, optional spaces, '}}'.
 PLACEHOLDER = re.compile(r"\{\{ *([A-Za-z_][A-Za-z0-9_]*) *\}\}")
 
-# Templates are configuration, not data; anything larger is refused.
-MAX_TEMPLATE_BYTES = 1 << 20
-
 
 @dataclass(frozen=True)
 class Template:
@@ -71,12 +68,10 @@ def load_template(templates: DataFrame, name: str) -> Template:
     """
     rows = (
         templates.where(F.col("nombre") == name)
-        .select("html", F.octet_length("html").alias("n"))
+        .select("html")
         .limit(2)
         .collect()
     )
     if len(rows) != 1:
         raise ValueError(f"expected one template named {name!r}, found {len(rows)}")
-    if rows[0]["n"] > MAX_TEMPLATE_BYTES:
-        raise ValueError(f"template {name!r} is larger than {MAX_TEMPLATE_BYTES} bytes")
     return Template.parse(rows[0]["html"])

@@ -106,7 +106,7 @@ def quarantine_user_rows(spark: SparkSession, folder: str, as_of: dt.date = RUN_
     defects = quality.user_defects(_users(spark, folder), _managers(spark, folder), as_of)
     target = f"{job_folder(spark, 'quarantine_user_rows')}/cuarentena"
     defects.write.mode("overwrite").partitionBy("motivo").parquet(target)
-    return spark.read.parquet(target).select("_ord", "motivo", "id_usuario")
+    return spark.read.schema(defects.schema).parquet(target).select("_ord", "motivo", "id_usuario")
 
 
 def ledger_compaction(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,8 +114,9 @@ def ledger_compaction(spark: SparkSession, folder: str) -> DataFrame:
     users = ledgers.compact(table(spark, folder, "notificados_usuario"), USER_AUDIENCE)
     managers = ledgers.compact(table(spark, folder, "notificados_jefatura"), MANAGER_AUDIENCE)
     target = f"{job_folder(spark, 'ledger_compaction')}/registros"
-    users.unionByName(managers).write.mode("overwrite").partitionBy("audiencia").parquet(target)
-    return spark.read.parquet(target).select("audiencia", "correo", "n_veces")
+    both = users.unionByName(managers)
+    both.write.mode("overwrite").partitionBy("audiencia").parquet(target)
+    return spark.read.schema(both.schema).parquet(target).select("audiencia", "correo", "n_veces")
 
 
 def ledger_case_mismatch(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,8 +4,9 @@ Outcomes, first rule that applies: ``undeliverable`` (no address),
 ``skipped`` (address already in the audience's ledger as read before the
 run), ``sent`` (a receipt of the run with ok=true), ``failed`` (receipts, none
 ok) and ``queued`` (no receipt yet). Before delivery only the first two and
-``queued`` occur; settling with receipts upgrades queued rows only, so the
-audit never depends on ledgers that delivery has already extended.
+``queued`` occur; settling with receipts changes queued and failed rows only, so
+a late success counts and the audit never depends on ledgers that delivery has
+already extended.
 """
 
 from __future__ import annotations
@@ -65,12 +66,12 @@ def pending_audit(
 
 
 def settle(audit_rows: DataFrame, receipts: DataFrame, run_id: str) -> DataFrame:
-    """Turn queued rows into sent or failed according to the run's receipts."""
+    """Turn queued rows into sent or failed, and failed ones into sent, by the run's receipts."""
     joined = match_messages(audit_rows, attempt_outcomes(receipts, run_id), "left")
     result = (
-        F.when(F.col("resultado") != F.lit(QUEUED), F.col("resultado"))
+        F.when(~F.col("resultado").isin(QUEUED, FAILED), F.col("resultado"))
         .when(F.col("entregado"), F.lit(SENT))
         .when(F.col("entregado").isNotNull(), F.lit(FAILED))
-        .otherwise(F.lit(QUEUED))
+        .otherwise(F.col("resultado"))
     )
     return joined.withColumn("resultado", result).select(*AUDIT_COLUMNS)

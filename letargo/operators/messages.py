@@ -11,9 +11,6 @@ from letargo.functions.status import manager_label
 from letargo.functions.template import Template
 from letargo.policy import Policy
 
-# Inline images are copied into every message; larger ones are refused.
-MAX_BANNER_BYTES = 4 << 20
-
 
 def user_notice_html(template: Template, policy: Policy, banner_cid: str, escape=True) -> Column:
     """The body of a user notice, from dormant-account columns."""
@@ -46,12 +43,10 @@ def banner_part(resources: DataFrame, name: str, cid: str) -> Column:
     """The MIME part of the named inline image as a scalar, null without one.
 
     Resource names are unique, so the subquery yields at most one value; it is
-    evaluated once per query and refused beyond MAX_BANNER_BYTES.
+    evaluated once per query.
     """
     one = resources.where(F.col("nombre") == name).select(
-        F.when(F.octet_length("contenido") <= MAX_BANNER_BYTES, inline_image_part("contenido", name, cid))
-        .otherwise(F.raise_error(F.lit(f"inline image {name} is larger than {MAX_BANNER_BYTES} bytes")))
-        .alias("part")
+        inline_image_part("contenido", name, cid).alias("part")
     )
     return one.agg(F.max("part")).scalar()
 

@@ -13,7 +13,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +33,16 @@ def _read_seed(spark: SparkSession, path: str) -> DataFrame:
     return read_or_empty(spark, path, LEDGER_SCHEMA).select("correo")
 
 
+def stream_batch(stream: str, number: int) -> str:
+    """Batch id of a stream's micro-batch."""
+    return f"{stream}-{number:012d}"
+
+
+def of_stream(stream: str) -> Column:
+    """Whether ``lote`` is a micro-batch of exactly this stream."""
+    return F.regexp_replace("lote", "-[0-9]{12}$", "") == stream
+
+
 @dataclass(frozen=True)
 class Ledger:
     """A ledger stored in ``location`` on top of optional read-only ``seeds``."""
@@ -41,16 +51,16 @@ class Ledger:
     location: str
     seeds: tuple[str, ...] = ()
 
-    def read(self, exclude_prefix: str | None = None) -> DataFrame:
+    def read(self, exclude_stream: str | None = None) -> DataFrame:
         """All rows as stored, blank lines included, seeds first.
 
-        ``exclude_prefix`` leaves out batches whose id starts with it, which is
-        how a stream sees the ledger as it was before the stream's own appends.
+        ``exclude_stream`` leaves out the batches of one stream, which is how it
+        sees the ledger as it was before its own appends.
         """
         parts = [_read_seed(self.spark, s) for s in self.seeds]
         own = read_or_empty(self.spark, self.location, _BATCHED_SCHEMA)
-        if exclude_prefix is not None:
-            own = own.where(~F.col("lote").startswith(exclude_prefix))
+        if exclude_stream is not None:
+            own = own.where(~of_stream(exclude_stream))
         parts.append(own.select("correo"))
         out = parts[0]
         for p in parts[1:]:

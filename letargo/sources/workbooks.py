@@ -20,6 +20,7 @@ import math
 import posixpath
 import re
 import zipfile
+import zlib
 from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree as ET
 
@@ -236,16 +237,23 @@ def _text(book: Workbook, kind: str, value: str | None, style: int, as_login: bo
 
 
 def decode_workbook(path: str, content: bytes) -> list[dict]:
-    """The header record and the data records of one workbook file."""
-    header = {"path": path, "fila": None, "es_cabecera": True, "columnas_faltantes": None, "error": None}
+    """The header record and the data records of one workbook file.
+
+    A damaged file gives only a header record, with the error and all required
+    columns missing.
+    """
     try:
-        book = Workbook(content)
-        rows = book.rows()
-        first = next(rows, None)
-    except (zipfile.BadZipFile, KeyError, ValueError, ET.ParseError) as exc:
-        header["error"] = f"{type(exc).__name__}: {exc}"[:500]
-        header["columnas_faltantes"] = ",".join(REQUIRED_COLUMNS)
-        return [header]
+        return _decode_workbook(path, content)
+    except _DAMAGE as exc:
+        return [{"path": path, "fila": None, "es_cabecera": True, "columnas_faltantes": ",".join(REQUIRED_COLUMNS),
+                 "error": f"{type(exc).__name__}: {exc}"}]
+
+
+def _decode_workbook(path: str, content: bytes) -> list[dict]:
+    header = {"path": path, "fila": None, "es_cabecera": True, "columnas_faltantes": None, "error": None}
+    book = Workbook(content)
+    rows = book.rows()
+    first = next(rows, None)
     positions: dict[str, int] = {}
     if first is not None and first[0] == 1:
         header["fila"] = 1
@@ -272,8 +280,8 @@ def decode_workbook(path: str, content: bytes) -> list[dict]:
                 else:
                     rec[name] = _text(book, cell[0], cell[1], cell[2], name == "ultimo_login")
             out.append(rec)
-    except (ET.ParseError, KeyError, ValueError, IndexError) as exc:
-        header["error"] = f"{type(exc).__name__}: {exc}"[:500]
+    except _DAMAGE as exc:
+        header["error"] = f"{type(exc).__name__}: {exc}"
         return [header]
     return out
 
@@ -283,6 +291,7 @@ def _chain(first, rest):
     yield from rest
 
 
+_DAMAGE = (zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, KeyError, ValueError, IndexError, OverflowError)
 _OUT_COLUMNS = [c.split()[0] for c in SCAN_SCHEMA.split(", ")]
 
 

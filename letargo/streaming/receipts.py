@@ -17,7 +17,7 @@ from letargo.operators import receipts as rc
 from letargo.operators.ledgers import exclude_notified
 from letargo.policy import MANAGER_AUDIENCE, USER_AUDIENCE
 from letargo.session import read_or_empty
-from letargo.sources.ledger import Ledger
+from letargo.sources.ledger import Ledger, of_stream, stream_batch
 
 JOURNAL_SCHEMA = "audiencia string, id_destinatario bigint, correo string, lote string"
 
@@ -27,29 +27,28 @@ def ledger_appender(
     ledgers: dict[str, Ledger],
     run_id: str,
     journal: str,
-    prefix: str,
 ):
     """The foreachBatch function of the receipt-to-ledger stream.
 
     For micro-batch N: messages of ``outbox`` with an ok=true receipt of the
     run in the batch, not appended by an earlier batch of this stream, whose
     address is not in their ledger as it was before the stream's own appends.
-    They go to ``journal/lote=<prefix>-N``, then to each audience's ledger
+    They go to ``journal/lote=<run_id>-N``, then to each audience's ledger
     under the same batch id, both overwritten on replay.
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lote = f"{prefix}-{batch_id:012d}"
+        lote = stream_batch(run_id, batch_id)
         delivered = rc.reconcile(outbox, batch, run_id).select("audiencia", "id_destinatario", "destinatario")
         earlier = read_or_empty(spark, journal, JOURNAL_SCHEMA).where(
-            F.col("lote").startswith(prefix) & (F.col("lote") < lote)
+            of_stream(run_id) & (F.col("lote") < lote)
         )
         fresh = rc.match_messages(delivered, earlier.select("audiencia", "id_destinatario"), "left_anti")
         parts = []
         for audience, ledger in ledgers.items():
             mine = fresh.where(F.col("audiencia") == audience)
-            parts.append(exclude_notified(mine, ledger.read(exclude_prefix=prefix), "destinatario"))
+            parts.append(exclude_notified(mine, ledger.read(exclude_stream=run_id), "destinatario"))
         rows = parts[0]
         for p in parts[1:]:
             rows = rows.unionByName(p)
@@ -70,18 +69,20 @@ def start_ledger_stream(
     run_id: str,
     journal: str,
     checkpoint: str,
-    prefix: str = "flujo",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start appending delivered addresses of run ``run_id`` as receipts stream in."""
     relevant = receipts.where((F.col("run_id") == run_id) & (F.col("ok") == F.lit(True)))
     ledgers = {USER_AUDIENCE: user_ledger, MANAGER_AUDIENCE: manager_ledger}
-    writer = relevant.writeStream.foreachBatch(ledger_appender(outbox, ledgers, run_id, journal, prefix))
+    writer = relevant.writeStream.foreachBatch(ledger_appender(outbox, ledgers, run_id, journal))
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_journal(spark, journal: str, prefix: str = "flujo") -> DataFrame:
-    rows = read_or_empty(spark, journal, JOURNAL_SCHEMA).where(F.col("lote").startswith(prefix))
+def read_journal(spark, journal: str, run_id: str | None = None) -> DataFrame:
+    """Rows that the streams of ``run_id``, or of all runs, have appended."""
+    rows = read_or_empty(spark, journal, JOURNAL_SCHEMA)
+    if run_id is not None:
+        rows = rows.where(of_stream(run_id))
     return rows.select("audiencia", "id_destinatario", "correo")
 
 

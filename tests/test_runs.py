@@ -34,6 +34,21 @@ def test_rerun_replaces_and_keeps_other_runs(spark, tiny, scratch):
     assert orders == list(range(1, len(first) + 1))
 
 
+def test_late_receipts_only_add_and_turn_failures_into_sent(spark, tiny, scratch):
+    run = notices.standard_run(spark, tiny, scratch)
+    ids = [r["id_destinatario"] for r in run.write().where("audiencia = 'usuario'").orderBy("orden").limit(2).collect()]
+    # Made-up receipts for the test: the second message first fails, then arrives.
+    receipt = lambda i, ok: (run.run_id, "usuario", i, ok, None, dt.datetime(2026, 7, 2))
+    schema = "run_id string, audiencia string, id_destinatario long, ok boolean, error string, recibido_en timestamp_ntz"
+    before, journal, sizes = run.inputs.user_ledger.read().count(), f"{scratch}/journal", []
+    for rows in ([receipt(ids[0], True), receipt(ids[1], False)], [receipt(ids[1], True)], [receipt(ids[1], True)]):
+        receipts = spark.createDataFrame(rows, schema)
+        delivery.append_delivered(run, receipts, journal, batch=run.run_id)
+        audit = {r["id_destinatario"]: r["resultado"] for r in delivery.settle_audit(run, receipts).where("audiencia = 'usuario'").collect()}
+        sizes.append((run.inputs.user_ledger.read().count() - before, delivery.read_journal(spark, journal).where(F.col("lote") == run.run_id).count(), audit[ids[1]]))
+    assert sizes == [(1, 1, "failed"), (2, 2, "sent"), (2, 2, "sent")]
+
+
 def test_audience_without_rows_is_removed_on_rerun(spark, tiny, scratch):
     run = notices.standard_run(spark, tiny, scratch)
     run.write()
