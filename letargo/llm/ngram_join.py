@@ -11,9 +11,9 @@ holds the overlap of every pair. Most of that product is never formed:
 - Pairs whose sizes alone rule the threshold out are discarded.
 
 What is left is counted exactly. As the result is components, a column with many similar
-rows isn't multiplied out at once: each round compares one leader per column with the
-others, and pairs already connected are skipped. Once few rows stand apart, or leaders no
-longer halve them, they are compared with all others of their columns. No pair between different components is left out.
+rows isn't multiplied out at once: each round compares a few leaders per column with the
+others, and pairs already connected are skipped. Once few rows stand apart, or a round
+removes less than a quarter of them, they are compared with all others of their columns. No pair between different components is left out.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from letargo.llm.components import components
@@ -32,6 +32,7 @@ from letargo.session import materialize
 
 CELLS = 1 << 20
 BLOCK = 1 << 15
+LEADERS = 4
 PAIRS_PER_ROW = 4  # pairs left per incidence row at which leaders give way to full columns
 
 
@@ -131,6 +132,12 @@ def _reachable(size: str, other: str, percent: int):
     return (F.col(size) * 100 >= F.col(other) * percent) & (F.col(other) * 100 >= F.col(size) * percent)
 
 
+def _commonest(leaders: str) -> Column:
+    """The component that most of a column's leaders belong to."""
+    counted = F.transform(leaders, lambda x: F.struct(F.size(F.filter(leaders, lambda y: y["component"] == x["component"])).alias("n"), x["component"].alias("component")))
+    return F.array_max(counted)["component"]
+
+
 def _link_sets(incidence: DataFrame, vectors: DataFrame, percent: int, folder: str) -> DataFrame:
     """Component of every set that is linked with another: ``id``, ``component``."""
     spark = incidence.sparkSession
@@ -144,14 +151,15 @@ def _link_sets(incidence: DataFrame, vectors: DataFrame, percent: int, folder: s
     step, n_rows, before = 0, incidence.count(), None
     while True:
         placed = incidence.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        leader = F.min_by(F.struct("id", "n", "component"), F.xxhash64("id", F.lit(step))).alias("leader")
-        heads = placed.groupBy("column").agg(leader, F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+        leaders = F.array(*(F.min_by(F.struct("id", "n", "component"), F.xxhash64("id", F.lit(step * LEADERS + i))) for i in range(LEADERS)))
+        heads = placed.groupBy("column").agg(leaders.alias("leaders"), F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
         open_rows = materialize(placed.join(heads.where("low != high").drop("low", "high"), "column"), f"{folder}/open-{step}")
-        apart = open_rows.where(F.col("component") != F.col("leader.component"))
+        apart = open_rows.where(F.col("component") != _commonest("leaders"))
         left = apart.agg(F.sum("size")).first()[0] or 0
-        if left <= PAIRS_PER_ROW * n_rows or (before is not None and 2 * left > before):
+        if left <= PAIRS_PER_ROW * n_rows or (before is not None and 4 * left > 3 * before):
             break
-        pairs = apart.where(_reachable("n", "leader.n", percent)).select(F.col("id").alias("a"), F.col("leader.id").alias("b"))
+        led = open_rows.select("id", "n", "component", F.explode("leaders").alias("leader")).where(F.col("component") != F.col("leader.component"))
+        pairs = led.where(_reachable("n", "leader.n", percent)).select(F.col("id").alias("a"), F.col("leader.id").alias("b"))
         found = compare(pairs, str(step))
         links = found if links is None else links.unionAll(found)
         labels = components(links, f"{folder}/components-{step}")
