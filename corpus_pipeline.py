@@ -25,8 +25,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     groups = ngram_join.near_duplicates(docs, job_folder(spark, "pipeline-near-duplicates"))
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    key = F.coalesce(F.col("doc_id"), F.lit(-(1 << 63))).alias("__key")  # rows without an id have a key too
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key)
+    return docs.withColumn("__key", key).join(first, "__key", "left_semi").dropDuplicates(["__key", "text"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
