@@ -8,17 +8,24 @@ holds the overlap of every pair. Most of that product is never formed:
   first ``n - ceil(threshold * n) + 1`` in any fixed order. Only these columns are
   multiplied. The order puts n-grams last that a first look at the leading columns found
   in several sets, and common ones behind rare ones, so shared passages stay out of the product.
-- Pairs whose sizes alone rule the threshold out are discarded.
+- A pair is discarded where its sizes, less the n-grams that come before the shared column,
+  rule the threshold out. At the first n-gram that two sets share, all earlier ones are unshared,
+  so a pair that does reach the threshold passes there. Copies with many edits of their own fail.
+- Each row carries parity bits of its set. Bits that differ between two rows prove at least as
+  many unshared n-grams, which rules most of the remaining pairs out before any set is fetched.
 
 What is left is counted exactly. As the result is components, a column with many similar
-rows isn't multiplied out at once: each round compares a few leaders per column with the
-others, and pairs already connected are skipped. Once few rows stand apart, or a round
-removes less than a quarter of them, they are compared with all others of their columns. No pair between different components is left out.
+rows isn't multiplied out at once: each round compares a few leaders per column, the one with
+the fewest n-grams of its own among them, with the others, and pairs already connected are
+skipped. Once few rows stand apart, or a round removes less than a quarter of them, they are
+compared with all others of their columns. No pair between different components is left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +40,9 @@ from letargo.session import materialize
 CELLS = 1 << 20
 BLOCK = 1 << 15
 LEADERS = 4
-PAIRS_PER_ROW = 4  # pairs left per incidence row at which leaders give way to full columns
+PARITY_WORDS = 4
+PARITY = "struct<" + ", ".join(f"p{i}: long" for i in range(PARITY_WORDS)) + ">"
+PAIRS_PER_ROW = 32  # pairs left per incidence row at which leaders give way to full columns
 
 
 def distinct_shingles(part: Slice, size: int) -> Words:
@@ -55,6 +64,17 @@ def _set_ids(found: Words) -> np.ndarray:
     return np.where(n > 0, mix(total + n.astype(np.uint64)), np.uint64(0)).view(np.int64)
 
 
+def _parity(found: Words) -> pa.StructArray:
+    """64 ``PARITY_WORDS`` bits per set: whether an odd number of its n-grams falls on each."""
+    bits = np.uint64(1) << (found.hashes & np.uint64(63))
+    word = (found.hashes >> np.uint64(6)) % np.uint64(PARITY_WORDS)
+    columns = []
+    for i in range(PARITY_WORDS):
+        ends = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(np.where(word == i, bits, np.uint64(0)))])
+        columns.append(pa.array((ends[found.bounds[1:]] ^ ends[found.bounds[:-1]]).view(np.int64)))
+    return pa.StructArray.from_arrays(columns, [f"p{i}" for i in range(PARITY_WORDS)])
+
+
 def _cell(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(20)).astype(np.int64) % CELLS
 
@@ -89,8 +109,8 @@ def _rows(size: int, percent: int, levels, shared=None) -> Callable:
                 kept = found.hashes[order][rank < lead[doc]].view(np.int64)
                 ends = np.concatenate([[0], np.cumsum(lead)]).astype(np.int32)
                 yield pa.record_batch(
-                    [batch["doc_id"].slice(part.first, len(n)), pa.array(_set_ids(found)), pa.array(n), pa.ListArray.from_arrays(pa.array(ends), pa.array(kept))],
-                    names=["doc_id", "set_id", "n_shingles", "columns"],
+                    [batch["doc_id"].slice(part.first, len(n)), pa.array(_set_ids(found)), pa.array(n), pa.ListArray.from_arrays(pa.array(ends), pa.array(kept)), _parity(found)],
+                    names=["doc_id", "set_id", "n_shingles", "columns", "parity"],
                 )
 
     return run
@@ -127,9 +147,16 @@ def _linked(percent: int) -> Callable:
     return run
 
 
-def _reachable(size: str, other: str, percent: int):
-    """Whether two set sizes allow the threshold."""
-    return (F.col(size) * 100 >= F.col(other) * percent) & (F.col(other) * 100 >= F.col(size) * percent)
+def _reachable(a: Column, b: Column, percent: int) -> Column:
+    """Whether two rows of a column (``n``, ``before``, ``parity``) allow the threshold if it is the first they share."""
+    unshared = reduce(add, (F.bit_count(a["parity"][f"p{i}"].bitwiseXOR(b["parity"][f"p{i}"])) for i in range(PARITY_WORDS)))
+    overlap = F.least(a["n"] - a["before"], b["n"] - b["before"], F.shiftright(a["n"] + b["n"] - unshared, 1))
+    return overlap * 100 >= (a["n"] + b["n"] - overlap) * percent
+
+
+def _near(row: Column, percent: int) -> Column:
+    """Whether a row allows the threshold with a set of its own size; one side of every reachable pair does."""
+    return (row["n"] - row["before"]) * 100 >= (row["n"] + row["before"]) * percent
 
 
 def _commonest(leaders: str) -> Column:
@@ -148,25 +175,29 @@ def _link_sets(incidence: DataFrame, vectors: DataFrame, percent: int, folder: s
         chosen = materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), f"{folder}/pairs-{name}")
         return materialize(chosen.join(sides[0], "a").join(sides[1], "b").select("a", "b", "vector_a", "vector_b").mapInArrow(_linked(percent), "a long, b long"), f"{folder}/links-{name}")
 
-    step, n_rows, before = 0, incidence.count(), None
+    step, n_rows, before = 0, incidence.count(), 0
     while True:
-        placed = incidence.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        leaders = F.array(*(F.min_by(F.struct("id", "n", "component"), F.xxhash64("id", F.lit(step * LEADERS + i))) for i in range(LEADERS)))
-        heads = placed.groupBy("column").agg(leaders.alias("leaders"), F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
-        open_rows = materialize(placed.join(heads.where("low != high").drop("low", "high"), "column"), f"{folder}/open-{step}")
-        apart = open_rows.where(F.col("component") != _commonest("leaders"))
-        left = apart.agg(F.sum("size")).first()[0] or 0
-        if left <= PAIRS_PER_ROW * n_rows or (before is not None and 4 * left > 3 * before):
+        placed = incidence.join(labels, "id", "left").select("column", F.struct("id", "cell.n", "cell.before", "cell.parity", F.coalesce("component", "id").alias("component")).alias("cell"))
+        near = _near(F.col("cell"), percent)
+        ranks = [F.xxhash64("cell.id", F.lit(step * LEADERS + i)) for i in range(LEADERS)]
+        leaders = F.array(F.min_by("cell", F.struct("cell.before", ranks[0])), *(F.min_by("cell", F.struct(~near, rank)) for rank in ranks[1:]))
+        heads = placed.groupBy("column").agg(
+            leaders.alias("leaders"), F.count(F.lit(1)).alias("size"), F.count_if(near).alias("n_near"), F.min("cell.component").alias("low"), F.max("cell.component").alias("high")
+        )
+        open_rows = materialize(placed.join(heads.where("low != high and n_near > 0").drop("low", "high"), "column"), f"{folder}/open-{step}")
+        apart = open_rows.where(F.col("cell.component") != _commonest("leaders"))
+        left = apart.agg(F.sum(F.when(near, F.col("size")).otherwise(F.col("n_near")))).first()[0] or 0
+        if not left or (step and (left <= PAIRS_PER_ROW * n_rows or 4 * left > 3 * before)):
             break
-        led = open_rows.select("id", "n", "component", F.explode("leaders").alias("leader")).where(F.col("component") != F.col("leader.component"))
-        pairs = led.where(_reachable("n", "leader.n", percent)).select(F.col("id").alias("a"), F.col("leader.id").alias("b"))
+        led = open_rows.select("cell", F.explode("leaders").alias("leader")).where(F.col("cell.component") != F.col("leader.component"))
+        pairs = led.where(_reachable(F.col("cell"), F.col("leader"), percent)).select(F.col("cell.id").alias("a"), F.col("leader.id").alias("b"))
         found = compare(pairs, str(step))
         links = found if links is None else links.unionAll(found)
         labels = components(links, f"{folder}/components-{step}")
         before, step = left, step + 1
-    others = open_rows.select("column", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b"))
-    rest = apart.join(others, "column").where((F.col("component") != F.col("component_b")) & _reachable("n", "n_b", percent))
-    found = compare(rest.select(F.col("id").alias("a"), "b"), "rest")
+    others = open_rows.select("column", F.col("cell").alias("other"))
+    rest = apart.join(others, "column").where((F.col("cell.component") != F.col("other.component")) & _reachable(F.col("cell"), F.col("other"), percent))
+    found = compare(rest.select(F.col("cell.id").alias("a"), F.col("other.id").alias("b")), "rest")
     return components(found if links is None else links.unionAll(found), f"{folder}/components")
 
 
@@ -183,10 +214,10 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     blocks = docs.select("text").mapInArrow(_frequencies(size), "layer int, at long, counts binary").repartition("at").mapInArrow(sum_blocks, "layer int, at long, counts binary")
     levels = np.zeros(CELLS, np.uint8)
-    for row in blocks.toLocalIterator():
+    for row in blocks.collect():  # CELLS counts in all
         levels[row["at"] : row["at"] + BLOCK] = np.log2(np.frombuffer(row["counts"], np.int64) + 1)
     levels = context.broadcast(levels)
-    schema = "doc_id long, set_id long, n_shingles long, columns array<long>"
+    schema = "doc_id long, set_id long, n_shingles long, columns array<long>, parity " + PARITY
     half = F.shiftright("set_id", 32).cast("int")
     leading = docs.mapInArrow(_rows(size, percent, levels), schema).select(half.alias("half"), F.explode("columns").alias("column"))
     repeated = leading.groupBy("column").agg(F.min("half").alias("low"), F.max("half").alias("high")).where("low != high")
@@ -194,7 +225,8 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
     rows = materialize(docs.mapInArrow(_rows(size, percent, levels, shared), schema), f"{folder}/rows")
 
     sets = rows.where("n_shingles > 0").groupBy(F.col("set_id").alias("id")).agg(F.min("doc_id").alias("first_id"))
-    cells = rows.select(F.explode("columns").alias("column"), F.col("set_id").alias("id"), F.col("n_shingles").alias("n"))
+    cells = rows.select(F.posexplode("columns").alias("before", "column"), F.col("set_id").alias("id"), F.col("n_shingles").alias("n"), "parity")
+    cells = cells.select("column", "id", F.struct("n", "before", "parity").alias("cell"))
     spread = cells.groupBy("column").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("column")
     incidence = materialize(cells.join(spread, "column").distinct(), f"{folder}/incidence")
     wanted = context.broadcast(key_bitmap(incidence, "id"))

@@ -9,23 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from letargo.llm.words import mix
-
 BITMAP_BITS = 1 << 26
 
 
-def _slot(keys: np.ndarray) -> np.ndarray:
-    return (mix(keys.view(np.uint64)) & np.uint64(BITMAP_BITS - 1)).astype(np.int64)
-
-
-def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.record_batch([pa.array(_slot(batch[0].to_numpy()))], names=["slot"])
-
-
 def key_bitmap(rows: DataFrame, column: str) -> np.ndarray:
-    """``BITMAP_BITS`` bits, as bytes, with the bit of every key (a hash) in ``column`` set."""
-    slots = rows.select(column).mapInArrow(_slots, "slot long")
+    """``BITMAP_BITS`` bits, as bytes, with the bit of every key in ``column`` set: a 64-bit hash whose low bits are well mixed."""
+    slots = rows.select(F.col(column).bitwiseAND(F.lit(BITMAP_BITS - 1)).alias("slot"))
     bits = F.bit_or(F.expr("shiftleft(1, cast(slot & 7 as int))")).alias("bits")
     found = slots.groupBy(F.shiftright("slot", 3).alias("at")).agg(bits).toPandas()
     bitmap = np.zeros(BITMAP_BITS >> 3, np.uint8)
@@ -35,7 +24,7 @@ def key_bitmap(rows: DataFrame, column: str) -> np.ndarray:
 
 def in_bitmap(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     """Positions of the keys whose bit is set: all that were added, and a few others."""
-    slot = _slot(keys)
+    slot = keys.view(np.int64) & (BITMAP_BITS - 1)
     return np.flatnonzero(bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
 
 
