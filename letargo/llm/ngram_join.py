@@ -45,15 +45,26 @@ PARITY = "struct<" + ", ".join(f"p{i}: long" for i in range(PARITY_WORDS)) + ">"
 PAIRS_PER_ROW = 32  # pairs left per incidence row at which leaders give way to full columns
 
 
+def _owners(bounds: np.ndarray) -> np.ndarray:
+    """Document of each n-gram, in the smallest integer type, which sorts fastest."""
+    n = len(bounds) - 1
+    return np.repeat(np.arange(n, dtype=np.min_scalar_type(n)), np.diff(bounds))
+
+
+def _within(doc: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """``order`` regrouped by document."""
+    return order[np.argsort(doc[order], kind="stable")]
+
+
 def distinct_shingles(part: Slice, size: int) -> Words:
     """The n-gram set of each document, ascending."""
     found = shingles(words(part, SPACED), size)
-    doc = np.repeat(np.arange(len(found.bounds) - 1), np.diff(found.bounds))
-    order = np.lexsort((found.hashes, doc))
+    doc = _owners(found.bounds)
+    order = _within(doc, np.argsort(found.hashes))
     hashes, doc = found.hashes[order], doc[order]
     first = np.ones(len(hashes), bool)
     first[1:] = (hashes[1:] != hashes[:-1]) | (doc[1:] != doc[:-1])
-    return Words(hashes[first], np.searchsorted(doc[first], np.arange(len(found.bounds))))
+    return Words(hashes[first], np.concatenate([[0], np.cumsum(np.bincount(doc[first], minlength=len(found.bounds) - 1))]))
 
 
 def _set_ids(found: Words) -> np.ndarray:
@@ -80,11 +91,13 @@ def _cell(hashes: np.ndarray) -> np.ndarray:
 
 
 def _frequencies(size: int) -> Callable:
+    """How often the n-grams of each cell occur; this only decides their order."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, np.int64)
         for batch in batches:
             for part in slices(batch["text"]):
-                total += np.bincount(_cell(distinct_shingles(part, size).hashes), minlength=CELLS)
+                np.add.at(total, _cell(shingles(words(part, SPACED), size).hashes), 1)
         for at in range(0, CELLS, BLOCK):
             yield pa.record_batch([pa.array([0], pa.int32()), pa.array([at]), pa.array([total[at : at + BLOCK].tobytes()])], names=["layer", "at", "counts"])
 
@@ -99,11 +112,11 @@ def _rows(size: int, percent: int, levels, shared=None) -> Callable:
             for part in slices(batch["text"]):
                 found = distinct_shingles(part, size)
                 n = np.diff(found.bounds)
-                doc = np.repeat(np.arange(len(n)), n)
+                doc = _owners(found.bounds)
                 level = levels.value[_cell(found.hashes)]
                 if shared is not None:
                     level[in_bitmap(found.hashes, shared.value)] += 64
-                order = np.lexsort((found.hashes, level, doc))
+                order = _within(doc, np.argsort(level, kind="stable"))
                 lead = np.where(n > 0, n + (-percent * n // 100) + 1, 0)
                 rank = np.arange(len(doc)) - found.bounds[doc]
                 kept = found.hashes[order][rank < lead[doc]].view(np.int64)

@@ -15,11 +15,11 @@ BITMAP_BITS = 1 << 26
 def key_bitmap(rows: DataFrame, column: str) -> np.ndarray:
     """``BITMAP_BITS`` bits, as bytes, with the bit of every key in ``column`` set: a 64-bit hash whose low bits are well mixed."""
     slots = rows.select(F.col(column).bitwiseAND(F.lit(BITMAP_BITS - 1)).alias("slot"))
-    bits = F.bit_or(F.expr("shiftleft(1, cast(slot & 7 as int))")).alias("bits")
-    found = slots.groupBy(F.shiftright("slot", 3).alias("at")).agg(bits).toPandas()
-    bitmap = np.zeros(BITMAP_BITS >> 3, np.uint8)
-    bitmap[found["at"]] = found["bits"]
-    return bitmap
+    bits = F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")
+    found = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(bits).toArrow()
+    bitmap = np.zeros(BITMAP_BITS >> 6, "<i8")
+    bitmap[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return bitmap.view(np.uint8)
 
 
 def in_bitmap(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
