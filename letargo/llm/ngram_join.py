@@ -178,14 +178,18 @@ def _commonest(leaders: str) -> Column:
     return F.array_max(counted)["component"]
 
 
-def _link_sets(incidence: DataFrame, vectors: DataFrame, percent: int, folder: str) -> DataFrame:
+def _link_sets(incidence: DataFrame, docs: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
     """Component of every set that is linked with another: ``id``, ``component``."""
     spark = incidence.sparkSession
     links, labels = None, spark.createDataFrame([], "id long, component long")
 
     def compare(pairs: DataFrame, name: str) -> DataFrame:
-        sides = [vectors.select(F.col("id").alias(s), F.col("vector").alias(f"vector_{s}")) for s in "ab"]
         chosen = materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), f"{folder}/pairs-{name}")
+        if chosen.isEmpty():
+            return chosen
+        wanted = spark.sparkContext.broadcast(key_bitmap(chosen.select(F.explode(F.array("a", "b")).alias("id")), "id"))
+        vectors = materialize(docs.select("text").mapInArrow(_vectors(size, wanted), "id long, vector binary").dropDuplicates(["id"]), f"{folder}/vectors-{name}")
+        sides = [vectors.select(F.col("id").alias(s), F.col("vector").alias(f"vector_{s}")) for s in "ab"]
         return materialize(chosen.join(sides[0], "a").join(sides[1], "b").select("a", "b", "vector_a", "vector_b").mapInArrow(_linked(percent), "a long, b long"), f"{folder}/links-{name}")
 
     step, n_rows, before = 0, incidence.count(), 0
@@ -242,9 +246,7 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
     cells = cells.select("column", "id", F.struct("n", "before", "parity").alias("cell"))
     spread = cells.groupBy("column").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("column")
     incidence = materialize(cells.join(spread, "column").distinct(), f"{folder}/incidence")
-    wanted = context.broadcast(key_bitmap(incidence, "id"))
-    vectors = materialize(docs.select("text").mapInArrow(_vectors(size, wanted), "id long, vector binary").dropDuplicates(["id"]), f"{folder}/vectors")
-    labels = _link_sets(incidence, vectors, percent, folder)
+    labels = _link_sets(incidence, docs, size, percent, folder)
 
     named = sets.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
