@@ -16,6 +16,7 @@ through the driver.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
@@ -30,6 +31,8 @@ from letargo.llm import huffman
 
 CACHE_WORDS = 300_000
 CACHED_LENGTH = 64
+JOINED_WORDS = 256
+SPACE_IN_GAP = re.compile(r"\s \s")
 PART_TOKENS = 8_000_000
 GROUP_TOKENS = 1 << 20
 
@@ -39,7 +42,9 @@ class Encoder:
 
     A byte-level tokenizer never joins a word to the one before it when a
     single space parts them, so words are encoded once and looked up after.
-    Texts with two spaces in a row or with a special token's string, and all
+    New words are encoded many at a time, joined by spaces; the ids of each
+    begin at a token that starts with a space. Texts with a space between two
+    other white-space characters or with a special token's string, and all
     texts of other kinds of tokenizer, are encoded whole.
     """
 
@@ -47,24 +52,41 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.kind, self.seen = Tokenizer.from_str(definition), kind, {}
+        self.older: dict[str, bytes] = {}
         parts = json.loads(definition)
         before = parts.get("pre_tokenizer") or {}
         self.by_word = (before.get("type"), before.get("add_prefix_space"), before.get("use_regex", True)) == (
             "ByteLevel", False, True,
         ) and not parts.get("normalizer")
         self.whole = ["  ", *(t["content"] for t in parts.get("added_tokens", []))]
+        self.heads = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.heads[[i for t, i in self.tokenizer.get_vocab().items() if t.startswith("\u0120")]] = True  # how these vocabularies write a space
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array(self.kind, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word_ids(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of each word with a space before it."""
+        plain = [w for w in words if len(w.split()) == 1 and not w[0].isspace() and not w[-1].isspace()]
+        groups = [plain[i : i + JOINED_WORDS] for i in range(0, len(plain), JOINED_WORDS)]
+        found, size = {}, np.dtype(self.kind).itemsize
+        for group, ids in zip(groups, self._ids([" " + " ".join(g) for g in groups]), strict=True):
+            starts = (np.flatnonzero(self.heads[np.frombuffer(ids, self.kind)]) * size).tolist()
+            if len(starts) == len(group):
+                found.update((w, ids[a:b]) for w, a, b in zip(group, starts, [*starts[1:], len(ids)], strict=True))
+        rest = [w for w in words if w not in found]
+        return found | dict(zip(rest, self._ids([" " + w for w in rest]), strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as packed integers."""
-        cut = [t.split(" ") if self.by_word and not any(w in t for w in self.whole) else None for t in texts]
-        if len(self.seen) > CACHE_WORDS:
-            self.seen = {}
+        cut = [t.split(" ") if self.by_word and not (any(w in t for w in self.whole) or SPACE_IN_GAP.search(t)) else None for t in texts]
+        if len(self.seen) > CACHE_WORDS // 2:  # words not met again since the last change are forgotten
+            self.seen, self.older = {}, self.seen
         words = {w for ws in cut if ws for w in ws[1:]}
-        new = list(words.difference(self.seen))
-        found = dict(zip(new, self._ids([" " + w for w in new]), strict=True))
+        missing = words.difference(self.seen)
+        self.seen.update((w, self.older[w]) for w in missing.intersection(self.older))
+        new = list(missing.difference(self.older))
+        found = self._word_ids(new)
         long = {w: found.pop(w) for w in new if len(w) > CACHED_LENGTH}
         self.seen.update(found)
         known = self.seen if not long else self.seen | long

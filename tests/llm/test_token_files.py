@@ -43,7 +43,7 @@ def test_streams_decode_from_their_checkpoints():
     assert (huffman.decode(bits.tobytes(), starts, np.array(sizes), huffman.decoding_table(code)) == ids).all()
 
 
-TEXTS = ["Hello  there, you're  \n\n here", " lead", "tail ", "a   b", "a \n b", "x\t y\n\nz", "", None, "<|endoftext|> x", "ñandú 日本 12 345!!", "w " * 500, "It's\n 'll", "q" * 300 + " " + "r" * 200]
+TEXTS = ["a\n \nb", "p \u00a0q r\u3000 \u3000s \x1ct", "Hello  there, you're  \n\n here", " lead", "tail ", "a   b", "a \n b", "x\t y\n\nz", "", None, "<|endoftext|> x", "ñandú 日本 12 345!!", "w " * 500, "It's\n 'll", "q" * 300 + " " + "r" * 200]
 
 
 def test_round_trip_in_id_order(spark, scratch):
