@@ -28,6 +28,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as text.
 SILENT = frozenset("script style noscript template head title svg button select option textarea iframe object".split())
+#: Elements that may stand in a page's head; any other start tag ends an open head.
+HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: A start tag of the key ends an open element of these kinds.
 CLOSES = {t: ("p",) for t in "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()} | {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
@@ -49,6 +51,8 @@ class Tree(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or tag not in HEAD and self.open[-1][0] == "head":
+            self.handle_endtag("head")
         if tag in CLOSES:
             self._end_open(CLOSES[tag])
         if tag in VOID:
@@ -71,6 +75,8 @@ class Tree(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in SILENT:
+            self.handle_endtag(tag)
 
     def _end_open(self, tags: tuple[str, ...]) -> None:
         for tag, _ in reversed(self.open):
@@ -92,6 +98,8 @@ class Tree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.handle_endtag("head")
         if self.silent:
             return
         node = self.open[-1][1]

@@ -45,6 +45,16 @@ def test_broken_markup_and_references():
     assert isinstance(m.main_text("<article>" + "<div>" * 20_000 + "deep", model), str)
 
 
+@pytest.mark.parametrize("start", ["<head><title>t</title><body>", "<head><meta charset=utf-8><title>t</title>", "<head><noscript><link><body>", "<head></head><body><svg/>"])
+def test_silence_ends_with_the_head_and_with_empty_elements(start):
+    page = f"<html>{start}<article><h1>Title</h1><p>Some words <svg class=i />stand here.</p></article>"
+    assert m.main_text(page, m.learn()) == "Title Some words stand here."
+
+
+def test_text_ends_an_open_head():
+    assert "".join(m.Tree("<head><title>t</title> plain words").runs[0][1]).strip() == "plain words"
+
+
 def test_articles_of_the_pages_table(spark, small):
     rows = m.extract(spark.read.parquet(f"{small}/pages.parquet")).join(spark.read.parquet(f"{small}/pages.parquet").select("page_id", "html"), "page_id").collect()
     import html
