@@ -34,6 +34,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TERM = re.compile(r"[A-Za-z0-9\x80-\U0010FFFF]+")
+_FOLD = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}  # as the word hashes do; other capitals stay
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -80,7 +81,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, start, end in spans:
                 low, high = max(0, start - REACH), end + REACH
                 near = [
-                    m[0].lower()
+                    m[0].translate(_FOLD)
                     for m in _TERM.finditer(text, low, high)
                     if len(m[0]) > 2 and not m[0].isdigit() and not any(s < m.end() and m.start() < e for s, e in taken) and m.start() > low and m.end() < high
                 ]

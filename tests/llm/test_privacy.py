@@ -52,5 +52,17 @@ def test_revealing_words_are_marked_everywhere(spark, tmp_path):
     assert "mail" not in clean[1000] and "Zorblat" not in clean[1000]
 
 
+def test_names_with_other_capitals_are_revealing(spark, tmp_path):
+    rng = random.Random(2)
+    fill = [f"word{i:03d}" for i in range(100)]
+    rows = [(i, " ".join(rng.choices(fill, k=30))) for i in range(400)]
+    for n, name in enumerate(["Émilezor", "Özilbrat", "Жанна"]):
+        rows += [(1000 + 10 * n + i, " ".join([*rng.choices(fill, k=5), name, f"wrote from z{n}@mail.example now", *rng.choices(fill, k=5)])) for i in range(6)]
+        rows.append((2000 + n, f"ask {name}, not me"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in sanitise(docs, str(tmp_path), bits=4).collect()}
+    assert [clean[2000 + n] for n in range(3)] == ["ask , not me"] * 3
+
+
 def test_empty_table(spark, scratch):
     assert find_private(spark.createDataFrame([], "doc_id long, text string"), scratch).count() == 0
