@@ -1,11 +1,12 @@
 """Find personal data, and the words that give it away.
 
 Patterns find the protected entities: e-mail and IP addresses, payment cards and
-phone numbers. Co-occurrence over the whole corpus then estimates how much a word
-near an entity discloses it: a word is revealing when it stands near one entity in
-``support`` different surroundings, most documents that hold the word hold that
-entity, and seeing the word makes the entity at least ``bits`` bits more likely.
-Such words are marked wherever they stand, for removal or a general label.
+phone numbers. Co-occurrence in whole documents, over the whole corpus, then estimates
+how much a word discloses an entity: a word is revealing when it shares at least
+``support`` documents with one entity, in as many different surroundings (so copies of
+one passage count once), most documents that hold the word hold that entity, and seeing
+the word makes the entity at least ``bits`` bits more likely. Such words are marked
+wherever they stand, for removal or a general label.
 
 Word tables stay distributed. Tasks get a bitmap of the words in question, of a
 fixed size, which only saves rows; an exact join follows.
@@ -26,7 +27,7 @@ from letargo.llm.words import ALNUM, slices, words
 from letargo.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
-REACH = 60  # characters on either side of an entity whose words count as near
+REACH = 60  # characters on either side that count as surroundings
 
 _HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -34,7 +35,6 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TERM = re.compile(r"[A-Za-z0-9\x80-\U0010FFFF]+")
-_FOLD = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}  # as the word hashes do; other capitals stay
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -67,37 +67,82 @@ def entities(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _hashes(terms: list[str]) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.uint64), *(words(part, ALNUM).hashes for part in slices(pa.array(terms, pa.string())))]).view(np.int64)
+def hash_bytes(value: str) -> int:
+    """Stable signed 64-bit hash of a string."""
+    import xxhash
+
+    return xxhash.xxh3_64_intdigest(value.encode()) - (1 << 63)
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words near each entity: entity, term and surroundings as hashes, one row per document and pair."""
+def _entity_keys(text: str) -> dict[int, list[tuple[int, int]]]:
+    """Places of each different entity of a text, by its hash."""
+    found: dict[int, list[tuple[int, int]]] = {}
+    for _, start, end in entities(text):
+        found.setdefault(hash_bytes(text[start:end]), []).append((start, end))
+    return found
+
+
+def _held_entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each entity once per document."""
     for batch in batches:
-        rows: list[tuple[str, str, str]] = []
-        for text in batch["text"].to_pylist():
-            spans, own = entities(text or ""), set()
-            taken = [(s, e) for _, s, e in spans]
-            for _, start, end in spans:
-                low, high = max(0, start - REACH), end + REACH
-                near = [
-                    m[0].translate(_FOLD)
-                    for m in _TERM.finditer(text, low, high)
-                    if len(m[0]) > 2 and not m[0].isdigit() and not any(s < m.end() and m.start() < e for s, e in taken) and m.start() > low and m.end() < high
-                ]
-                around = text[low:start] + text[end:high]
-                own |= {(text[start:end], term, around) for term in near}
-            rows += own
-        entity, term, around = (list(c) for c in zip(*rows, strict=True)) if rows else ([], [], [])
-        whole = [np.array([hash_bytes(x) for x in c], np.int64) for c in (entity, around)]
-        yield pa.record_batch([pa.array(whole[0]), pa.array(_hashes(term)), pa.array(whole[1])], names=["entity", "term", "around"])
+        keys = [key for text in batch["text"].to_pylist() for key in _entity_keys(text or "")]
+        yield pa.record_batch([pa.array(keys, pa.int64())], names=["entity"])
 
 
-def hash_bytes(value: str) -> int:
-    """Stable signed 64-bit hash of a string."""
-    import xxhash
+def _together(known) -> Callable:
+    """Each pair of a known entity and a word once per document that holds both."""
 
-    return xxhash.xxh3_64_intdigest(value.encode()) - (1 << 63)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["text"].to_pylist()
+            for part in slices(batch["text"]):
+                hashes, bounds = words(part, ALNUM)
+                for i in range(len(bounds) - 1):
+                    keys = np.array(list(_entity_keys(texts[part.first + i] or "")), np.int64)
+                    held = keys[in_bitmap(keys, known.value)]
+                    terms = np.unique(hashes[bounds[i] : bounds[i + 1]].view(np.int64)) if len(held) else held
+                    for key in held:
+                        yield pa.record_batch([pa.array(np.full(len(terms), key)), pa.array(terms)], names=["entity", "term"])
+
+    return run
+
+
+def _places(texts: list[str], column: pa.Array, bitmap: np.ndarray) -> Iterator[tuple[int, list[tuple[int, int, int]]]]:
+    """Documents with words that may be in the bitmap, and hash, start and end of these words."""
+    for part in slices(column):
+        hashes, bounds = words(part, ALNUM)
+        held = in_bitmap(hashes, bitmap)
+        doc = np.searchsorted(bounds, held, "right") - 1
+        for i in np.unique(doc).tolist():
+            spans = [m.span() for m in _TERM.finditer(texts[part.first + i])]
+            own = held[doc == i]
+            yield part.first + i, [(int(h), *spans[k]) for h, k in zip(hashes[own].view(np.int64), (own - bounds[i]).tolist(), strict=True)]
+
+
+def _surroundings(known, terms) -> Callable:
+    """Hash of all surroundings of a word, one row per document, known entity and word in question.
+
+    They reach to either side of the word, and of the entity where the two stand close together.
+    Parts of entities, numbers and words of one or two letters are left out.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, rows = [t or "" for t in batch["text"].to_pylist()], []
+            for i, places in _places(texts, batch["text"], terms.value):
+                text, found = texts[i], _entity_keys(texts[i])
+                taken = [span for spans in found.values() for span in spans]
+                places = [(h, s, e) for h, s, e in places if e - s > 2 and not text[s:e].isdigit() and not any(a < e and s < b for a, b in taken)]
+                keys = np.array(list(found), np.int64)
+                for key in keys[in_bitmap(keys, known.value)].tolist():
+                    around: dict[int, set[str]] = {}
+                    for term, s, e in places:
+                        close = [(a, b) for a, b in found[key] if a - REACH <= s and e <= b + REACH] or [(s, e)]
+                        around.setdefault(term, set()).update(text[max(0, min(s, a) - REACH) : max(e, b) + REACH] for a, b in close)
+                    rows += [(key, term, hash_bytes("\0".join(sorted(a)))) for term, a in around.items()]
+            yield pa.record_batch([pa.array([r[k] for r in rows], pa.int64()) for k in range(3)], names=["entity", "term", "around"])
+
+    return run
 
 
 def _term_documents(bitmap) -> Callable:
@@ -116,18 +161,21 @@ def _term_documents(bitmap) -> Callable:
 
 def revealing_terms(docs: DataFrame, folder: str, support: int, share: float, bits: float) -> DataFrame:
     """Hashes of the words that disclose an entity, over all documents."""
-    near = materialize(docs.select("text").mapInArrow(_neighbours, "entity long, term long, around long"), f"{folder}/near")
-    pairs = materialize(
-        near.groupBy("entity", "term", "around").count().groupBy("entity", "term").agg(F.sum("count").alias("both"), F.count(F.lit(1)).alias("surroundings")).where(F.col("surroundings") >= support),
-        f"{folder}/pairs",
-    )
-    bitmap = docs.sparkSession.sparkContext.broadcast(key_bitmap(pairs, "term"))
-    with_term = docs.select("text").mapInArrow(_term_documents(bitmap), "term long, n long").groupBy("term").agg(F.sum("n").alias("with_term"))
-    with_entity = near.groupBy("entity", "term").count().groupBy("entity").agg(F.max("count").alias("with_entity"))
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    texts, total = docs.select("text"), F.lit(float(max(1, docs.count())))
+    # An entity in so many documents that even a sure sign of it tells less than ``bits`` needs no pairs.
+    held = texts.mapInArrow(_held_entities, "entity long").groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"))
+    known = materialize(held.where((F.col("with_entity") >= support) & (F.log2(total / F.col("with_entity")) >= bits)), f"{folder}/entities")
+    entity_bitmap = broadcast(key_bitmap(known, "entity"))
+    both = texts.mapInArrow(_together(entity_bitmap), "entity long, term long").groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both"))
+    pairs = materialize(both.where(F.col("both") >= support).join(known, "entity"), f"{folder}/pairs")
+    with_term = texts.mapInArrow(_term_documents(broadcast(key_bitmap(pairs, "term"))), "term long, n long").groupBy("term").agg(F.sum("n").alias("with_term"))
     given = F.col("both") / F.col("with_term")
-    gain = F.log2(given * F.lit(float(max(1, docs.count()))) / F.col("with_entity"))
-    told = pairs.join(with_term, "term").join(with_entity, "entity").where((given >= share) & (gain >= bits))
-    return materialize(told.select("term").distinct(), f"{folder}/terms")
+    gain = F.log2(given * total / F.col("with_entity"))
+    told = materialize(pairs.join(with_term, "term").where((given >= share) & (gain >= bits)).select("entity", "term"), f"{folder}/told")
+    around = texts.mapInArrow(_surroundings(entity_bitmap, broadcast(key_bitmap(told, "term"))), "entity long, term long, around long")
+    varied = around.distinct().groupBy("entity", "term").count().where(F.col("count") >= support)
+    return materialize(told.join(varied, ["entity", "term"]).select("term").distinct(), f"{folder}/terms")
 
 
 def _scan(bitmap) -> Callable:
@@ -137,14 +185,8 @@ def _scan(bitmap) -> Callable:
         for batch in batches:
             texts = [t or "" for t in batch["text"].to_pylist()]
             maybe: list[list[dict]] = [[] for _ in texts]
-            for part in slices(batch["text"]):
-                hashes, bounds = words(part, ALNUM)
-                held = in_bitmap(hashes, bitmap.value)
-                doc = np.searchsorted(bounds, held, "right") - 1
-                for i in np.unique(doc).tolist():
-                    spans = [m.span() for m in _TERM.finditer(texts[part.first + i])]
-                    nth = held[doc == i] - bounds[i]
-                    maybe[part.first + i] = [{"term": int(h), "start": spans[k][0], "end": spans[k][1]} for h, k in zip(hashes[held[doc == i]].view(np.int64), nth.tolist(), strict=True)]
+            for i, places in _places(texts, batch["text"], bitmap.value):
+                maybe[i] = [{"term": h, "start": start, "end": end} for h, start, end in places]
             found = [[{"kind": k, "start": s, "end": e} for k, s, e in entities(t)] for t in texts]
             yield pa.record_batch(
                 [

@@ -64,5 +64,19 @@ def test_names_with_other_capitals_are_revealing(spark, tmp_path):
     assert [clean[2000 + n] for n in range(3)] == ["ask , not me"] * 3
 
 
+def test_words_far_from_the_entity_and_at_the_start_are_revealing(spark, tmp_path):
+    rng = random.Random(3)
+    fill = [f"word{i:03d}" for i in range(100)]
+    some = lambda n: " ".join(rng.choices(fill, k=n))
+    rows = [(i, some(30)) for i in range(400)]
+    rows += [(1000 + i, f"Dear Zorblat, {some(60)} yours, z@mail.example") for i in range(6)]
+    rows += [(1100 + i, f"Quimbex: q@mail.example {some(20)}") for i in range(6)]
+    rows += [(1200 + i, f"copied Passagium {'of the same text ' * 10} p@mail.example") for i in range(6)]
+    rows += [(2000, "ask Zorblat, not me"), (2001, "ask Quimbex, not me"), (2002, "ask Passagium, not me")]
+    clean = {r["doc_id"]: r["text"] for r in sanitise(spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path), bits=4).collect()}
+    assert [clean[i] for i in (2000, 2001, 2002)] == ["ask , not me", "ask , not me", "ask Passagium, not me"]
+    assert all("word" in clean[i] for i in range(400))
+
+
 def test_empty_table(spark, scratch):
     assert find_private(spark.createDataFrame([], "doc_id long, text string"), scratch).count() == 0
