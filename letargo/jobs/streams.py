@@ -66,4 +66,4 @@ def user_stream_candidates(spark: SparkSession, folder: str, as_of: dt.date = RU
     dimension = manager_dimension(table(spark, folder, "jefaturas"))
     query = us.start_dormant_stream(users, dimension, Policy(as_of), f"{work}/candidatos", f"{work}/checkpoint-users")
     query.awaitTermination()
-    return spark.read.parquet(f"{work}/candidatos")
+    return us.read_candidates(spark, f"{work}/candidatos")

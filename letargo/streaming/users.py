@@ -1,75 +1,66 @@
 """Dormant candidates from a stream of user exports.
 
-Rows arrive in increasing input position. The first row of each user id
-wins for good: per-id state remembers that an id was seen, so a later batch
-never replaces a first row. Within a batch the row with the smallest
-position wins. Without a watermark the state keeps every id seen; at scale
-use the RocksDB state store provider. Logins, idle days and status are stateless projections; the
-manager dimension is a static table joined to the stream.
+The row with the smallest input position wins for each user id, whatever the order in
+which files arrive. Spark's streaming aggregation keeps that row per id: each task first
+reduces its own rows, so an id on many rows, or the null id, costs one row per task. The
+state keeps every id seen; at scale use the RocksDB state store provider.
+
+Candidates are appended as they are found. When a row with a smaller position arrives
+later, it is appended too, even if it is no candidate, and takes the place of the earlier
+one: ``read_candidates`` gives what holds.
 """
 
 from __future__ import annotations
 
-import sys
-from typing import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from letargo.functions.text import normalize_email
-from letargo.operators.accounts import attach_manager, filter_candidates, with_activity, with_parsed_login
-from letargo.policy import Policy
-
-# Functions of this module run inside Python workers; ship them by value so
-# executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from letargo.operators.accounts import attach_manager, filter_candidates, keep_first_users, with_activity, with_parsed_login
+from letargo.policy import DORMANT_STATUSES, Policy
+from letargo.session import read_or_empty
 
-_FIRST_COLUMNS = ("_ord", "id_usuario", "nombre", "correo", "login", "id_jefatura", "area")
-_FIRST_SCHEMA = (
-    "_ord bigint, id_usuario bigint, nombre string, correo string, login timestamp_ntz, "
-    "id_jefatura bigint, area string"
+_COLUMNS = ("_ord", "id_usuario", "ultimo_login", "id_jefatura")
+_SCHEMA = (
+    "_ord bigint, id_usuario bigint, dias_inactivo int, estado string, id_jefatura bigint, "
+    "nombre_jefatura string, correo_jefatura string"
 )
 
 
-def _batch_firsts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Within one partition of a micro-batch, the smallest-position row per id."""
-    parts = [f for f in frames if len(f)]
-    if not parts:
-        return
-    rows = pd.concat(parts, ignore_index=True)
-    first = rows.loc[rows.groupby("id_usuario", dropna=False, sort=False)["_ord"].idxmin()]
-    yield first[list(_FIRST_COLUMNS)]
+def first_rows(users: DataFrame) -> DataFrame:
+    """Streaming first row per id, over all rows so far; null ids count as one id."""
+    first = users.groupBy(F.col("id_usuario").alias("id")).agg(F.min_by(F.struct(*_COLUMNS), "_ord").alias("first"))
+    return first.select("first.*")
 
 
-def first_rows(users: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Streaming first-row-per-id: at most one row per id over the whole stream.
+def candidate_writer(dimension: DataFrame, policy: Policy, output: str):
+    """The foreachBatch function of the user stream.
 
-    The micro-batch is hash-partitioned by id, so all rows of an id in the
-    batch meet in one partition, where a vectorised pandas group-by keeps the
-    smallest position. Spark's stateful ``dropDuplicates`` then drops ids
-    already emitted by an earlier batch; its state holds one key per id seen.
+    Of the ids in a micro-batch, it appends first rows that are candidates or replace a
+    stored row. Rows stored before are not written again, so a replay adds nothing.
     """
-    n = partitions or int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    reduced = users.select(*_FIRST_COLUMNS).repartition(n, "id_usuario").mapInPandas(_batch_firsts, _FIRST_SCHEMA)
-    return reduced.dropDuplicates(["id_usuario"])
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        stored = read_or_empty(batch.sparkSession, output, _SCHEMA).groupBy(F.col("id_usuario").alias("stored_id")).agg(F.min("_ord").alias("stored_ord"))
+        rows = with_activity(with_parsed_login(batch, policy), policy)
+        rows = rows.join(stored, F.col("id_usuario").eqNullSafe(F.col("stored_id")), "left")
+        dormant = F.col("estado").isin(*DORMANT_STATUSES)
+        fresh = rows.where((F.col("stored_ord").isNull() & dormant) | (F.col("_ord") < F.col("stored_ord")))
+        attach_manager(fresh, dimension).select(
+            "_ord", "id_usuario", "dias_inactivo", "estado", "id_jefatura", "nombre_jefatura", "correo_jefatura"
+        ).write.mode("append").parquet(output)
 
-def dormant_stream(users: DataFrame, dimension: DataFrame, policy: Policy) -> DataFrame:
-    """Dormant accounts over a user stream, with manager columns."""
-    firsts = first_rows(with_parsed_login(users, policy))
-    classified = with_activity(firsts, policy).withColumn("correo", normalize_email("correo"))
-    return attach_manager(filter_candidates(classified), dimension)
+    return append
 
 
 def start_dormant_stream(
     users: DataFrame, dimension: DataFrame, policy: Policy, output: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Write dormant candidates to Parquet ``output`` as user exports arrive (exactly once)."""
-    rows = dormant_stream(users, dimension, policy).select(
-        "_ord", "id_usuario", "dias_inactivo", "estado", "id_jefatura", "nombre_jefatura", "correo_jefatura"
-    )
-    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start(output)
+    """Append dormant candidates to Parquet ``output`` as user exports arrive (exactly once)."""
+    writer = first_rows(users).writeStream.outputMode("update").foreachBatch(candidate_writer(dimension, policy, output))
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+
 
+def read_candidates(spark: SparkSession, output: str) -> DataFrame:
+    """Dormant candidates that a stream has stored in ``output``, without replaced rows."""
+    return filter_candidates(keep_first_users(read_or_empty(spark, output, _SCHEMA)))

@@ -90,6 +90,18 @@ def test_user_stream_equals_batch(spark, small, scratch):
     assert rows_of_spark(spark.read.parquet(out).select(*cols)) == rows_of_spark(expected)
 
 
+def test_user_stream_does_not_depend_on_file_order(spark, tiny, scratch):
+    users = table(spark, tiny, "usuarios")
+    large = F.when(F.col("id_usuario").isNotNull(), F.col("id_usuario") + F.lit(1 << 53))  # odd ids here have no exact float
+    users = users.withColumn("id_usuario", large)
+    source, out = f"{scratch}/usuarios", f"{scratch}/out"
+    write_pieces(pieces_of(users, 4, "_ord")[::-1], source)
+    managers, policy = table(spark, tiny, "jefaturas"), Policy(dt.date(2026, 7, 1))
+    us.start_dormant_stream(stream(spark, source, USER_SCHEMA), manager_dimension(managers), policy, out, f"{scratch}/ck").awaitTermination()
+    got = us.read_candidates(spark, out)
+    assert rows_of_spark(got) == rows_of_spark(dormant_accounts(users, managers, policy).select(*got.columns))
+
+
 def test_hourly_windows_keep_late_rows(spark, tiny, scratch):
     receipts = table(spark, tiny, "entregas").withColumn("__i", F.monotonically_increasing_id())
     source = f"{scratch}/entregas"
