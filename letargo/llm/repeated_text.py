@@ -9,9 +9,13 @@ shards that keep equal strings together:
 2. The other runs, as text, are dealt out by hash. Each shard ranks its suffixes by their first
    8 bytes and doubles that length until the ranks tell strings of ``length`` bytes apart; a
    string whose rank another one shares is repeated.
-3. Repeated strings are joined into spans and cut out of their documents.
+3. Hashes that stand in more than ``CROWD`` places, as around a licence line, are too many for
+   one shard. Their strings are counted under a 64-bit hash of all their bytes instead, which
+   tasks add up before anything is dealt out. The smallest hashes of a string's two halves
+   first rule out those that reach into surroundings found nowhere else.
+4. Repeated strings are joined into spans and cut out of their documents.
 
-Equal ranks mean equal bytes; hashes only decide where strings meet.
+In shards, equal ranks mean equal bytes, and hashes only decide where strings meet.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ from letargo.session import materialize
 
 GRAM = 64
 SHARD_BYTES = 1 << 20
+CROWD = 1000
+COMMON = 1 << 20  # at most so many of the most frequent strings are looked up without a join
 _SPAN = pa.schema([(n, pa.int64()) for n in ("doc_id", "text_key", "start", "end")])
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
@@ -42,12 +48,17 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
+def _sums(data: np.ndarray) -> np.ndarray:
+    """Running sums that give the hash of any stretch of ``data``."""
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CODES[data] * _power(_BASE, len(data)), dtype=np.uint64)])
+
+
 def runs(part: Slice, length: int) -> tuple[np.ndarray, ...]:
     """Runs of strings under one hash: hash, document, first and last start, and how often the hash stands in the run."""
     total = len(part.data)
     if total < length:
         return tuple(np.zeros(0, t) for t in (np.uint64, *[np.int64] * 4))
-    ends = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CODES[part.data] * _power(_BASE, total), dtype=np.uint64)])
+    ends = _sums(part.data)
     grams = mix((ends[GRAM:] - ends[:-GRAM]) * _power(_INVERSE, total)[: total - GRAM + 1])
     key = _smallest(grams, length - GRAM + 1)
     start = np.arange(len(key))
@@ -80,14 +91,15 @@ def _keys(length: int) -> Callable:
     return run
 
 
-def _excerpts(length: int, shared) -> Callable:
-    """Text of the runs whose hash may stand elsewhere, with its place in the document."""
+def _excerpts(length: int, wanted, others=None) -> Callable:
+    """Text of the runs whose hash is in ``wanted`` and not in ``others``, with its place in the document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
                 key, doc, first, last, _ = runs(part, length)
-                kept = in_bitmap(key, shared.value)
+                kept = in_bitmap(key, wanted.value)
+                kept = kept if others is None else np.setdiff1d(kept, in_bitmap(key, others.value))
                 raw, row = part.data.tobytes(), pa.array(part.first + doc[kept])
                 texts = [raw[a : b + length] for a, b in zip(first[kept].tolist(), last[kept].tolist(), strict=True)]
                 yield pa.record_batch(
@@ -98,6 +110,89 @@ def _excerpts(length: int, shared) -> Callable:
     return run
 
 
+def _strings(part: Slice, length: int) -> tuple[np.ndarray, ...]:
+    """Text number, start, hash of all bytes, and hash of the halves of every string in a slice."""
+    total, per_string = len(part.data), length - GRAM + 1
+    n = np.maximum(np.diff(part.offsets) - length + 1, 0)
+    start = np.repeat(part.offsets[:-1] - np.cumsum(n) + n, n) + np.arange(n.sum())
+    if not len(start):
+        return start, start, start, start
+    ends, inverse, half = _sums(part.data), _power(_INVERSE, total), (per_string + 1) // 2
+    low = _smallest(mix((ends[GRAM:] - ends[:-GRAM]) * inverse[: total - GRAM + 1]), half)
+    halves = mix(low[start] * np.uint64(3) + low[start + per_string - half])
+    return np.repeat(np.arange(len(n)), n), start, mix((ends[start + length] - ends[start]) * inverse[start]).view(np.int64), halves.view(np.int64)
+
+
+def _half_counts(length: int) -> Callable:
+    """For each hash of halves, how often its most frequent string stands in one slice."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["excerpt"]):
+                _, _, string, halves = _strings(part, length)
+                _, first, n = np.unique(string, return_index=True, return_counts=True)
+                found, at = np.unique(halves[first], return_inverse=True)
+                most = np.zeros(len(found), np.int64)
+                np.maximum.at(most, at, n)
+                yield pa.record_batch([pa.array(found, pa.int64()), pa.array(most)], names=["halves", "n"])
+
+    return run
+
+
+def _string_counts(length: int, shared) -> Callable:
+    """How often each string whose halves may stand elsewhere stands in one slice."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["excerpt"]):
+                _, _, string, halves = _strings(part, length)
+                found, n = np.unique(string[in_bitmap(halves, shared.value)], return_counts=True)
+                yield pa.record_batch([pa.array(found, pa.int64()), pa.array(n, pa.int64())], names=["string", "n"])
+
+    return run
+
+
+def _crowded_spans(length: int, common, repeated) -> Callable:
+    """Spans of common strings, and with their hash those of strings that may be repeated."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["excerpt"]):
+                doc, start, string, _ = _strings(part, length)
+                sure = np.isin(string, common.value)
+                maybe = np.setdiff1d(in_bitmap(string, repeated.value), np.flatnonzero(sure))
+                own, at = doc[sure], start[sure]
+                new = np.ones(len(at), bool)
+                new[1:] = (own[1:] != own[:-1]) | (at[1:] != at[:-1] + 1)
+                first = np.flatnonzero(new)
+                last = np.append(first[1:], len(at))[: len(first)] - 1
+                docs = np.concatenate([own[first], doc[maybe]])
+                starts, ends = np.concatenate([at[first], start[maybe]]), np.concatenate([at[last], start[maybe]]) + length
+                strings = pa.array(np.concatenate([np.zeros(len(first), np.int64), string[maybe]]), mask=np.arange(len(docs)) < len(first))
+                row, offset = pa.array(part.first + docs), part.offsets[docs] - batch["at"].to_numpy()[part.first + docs]
+                yield pa.record_batch(
+                    [batch["doc_id"].take(row), batch["text_key"].take(row), pa.array(starts - offset), pa.array(ends - offset), strings],
+                    names=["doc_id", "text_key", "start", "end", "string"],
+                )
+
+    return run
+
+
+def crowded_repeats(excerpts: DataFrame, folder: str, length: int) -> DataFrame:
+    """Spans of the repeated strings in excerpts that are filed under crowded hashes."""
+    broadcast = excerpts.sparkSession.sparkContext.broadcast
+    halves = excerpts.mapInArrow(_half_counts(length), "halves long, n long").groupBy("halves").agg(F.sum("n").alias("n")).where("n > 1")
+    shared = broadcast(key_bitmap(halves, "halves"))
+    counts = excerpts.mapInArrow(_string_counts(length, shared), "string long, n long").groupBy("string").agg(F.sum("n").alias("n"))
+    repeated = materialize(counts.where("n > 1"), f"{folder}/strings")
+    places = repeated.agg(F.sum("n")).first()[0] or 0
+    common = repeated.where(F.col("n") > places // COMMON).select("string").toArrow()["string"].to_numpy()
+    task = _crowded_spans(length, broadcast(np.sort(common)), broadcast(key_bitmap(repeated, "string")))
+    found = materialize(excerpts.mapInArrow(task, "doc_id long, text_key long, start long, end long, string long"), f"{folder}/crowded")
+    others = found.where(F.col("string").isNotNull()).join(repeated, "string", "left_semi")
+    return found.where(F.col("string").isNull()).drop("string").unionByName(others.drop("string"))
+
+
 def repeated_starts(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
     """Text number and position of every string of ``length`` bytes that starts in two places."""
     sizes = np.array([len(t) for t in texts], np.int64)
@@ -182,9 +277,15 @@ def remove_repeats(docs: DataFrame, folder: str, length: int = 400) -> DataFrame
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
     keys = docs.select("text").mapInArrow(_keys(length), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where("n > 1")
-    shared = docs.sparkSession.sparkContext.broadcast(key_bitmap(keys, "key"))
-    excerpts = docs.mapInArrow(_excerpts(length, shared), "key long, doc_id long, text_key long, at long, excerpt binary")
+    keys = materialize(keys, f"{folder}/keys")
+    crowd = key_bitmap(keys.where(F.col("n") > CROWD), "key")
+    shared, crowded = (docs.sparkSession.sparkContext.broadcast(bits) for bits in (key_bitmap(keys, "key"), crowd))
+    schema = "key long, doc_id long, text_key long, at long, excerpt binary"
+    excerpts = docs.mapInArrow(_excerpts(length, shared, crowded), schema)
     found = materialize(excerpts.repartition("key").sortWithinPartitions("key").mapInArrow(_shard_spans(length), "doc_id long, text_key long, start long, end long"), f"{folder}/spans")
+    if crowd.any():
+        crowds = materialize(docs.mapInArrow(_excerpts(length, crowded), schema), f"{folder}/crowds")
+        found = found.unionByName(crowded_repeats(crowds, folder, length))
     spans = found.groupBy(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key")).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("text_key") == F.col("__key")), "left").select("doc_id", "text", "spans")
     return joined.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -35,5 +35,29 @@ def test_kept_bytes_equal_a_plain_search(spark, scratch, monkeypatch, length, sh
     assert got == _plain(rows, length)
 
 
+@pytest.mark.parametrize("common", [1, 1 << 20])
+def test_a_passage_in_most_texts_is_never_gathered_in_one_task(spark, scratch, monkeypatch, common):
+    monkeypatch.setattr(r, "CROWD", 10)
+    monkeypatch.setattr(r, "COMMON", common)
+    monkeypatch.setattr(r, "_shard_spans", lambda length, judge=r._shard_spans: _few_of_each(judge(length)))
+    rng = random.Random(7)
+    text = lambda n: "".join(rng.choice("abcdé ") for _ in range(n))
+    passage = text(90)
+    rows = [(i, text(rng.randint(0, 90)) + passage[: rng.randint(70, 90)] + text(rng.randint(0, 90))) for i in range(80)]
+    rows += [(100, rows[0][1]), (None, rows[1][1]), (101, text(200)), (102, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(((*x[:4], bytes(x[4])) for x in r.remove_repeats(docs, scratch, 80).collect()), key=str)
+    assert got == _plain(rows, 80)
+
+
+def _few_of_each(judge):
+    def run(batches):
+        batches = list(batches)
+        assert max(Counter(k for b in batches for k in b["key"].to_pylist()).values(), default=0) <= 10
+        return judge(iter(batches))
+
+    return run
+
+
 def test_empty_table(spark, scratch):
     assert r.remove_repeats(spark.createDataFrame([], "doc_id long, text string"), scratch).count() == 0
