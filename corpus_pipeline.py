@@ -32,8 +32,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in benchmark items."""
-    found = decontamination.contamination(docs, table(spark, sf_dir, "benchmark"), job_folder(spark, "pipeline-contamination"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))  # ids may be missing or shared
+    rows = keyed.select(F.col("__key").alias("doc_id"), "text")
+    found = decontamination.contamination(rows, table(spark, sf_dir, "benchmark"), job_folder(spark, "pipeline-contamination"))
+    return keyed.join(found.where("contaminated").select(F.col("doc_id").alias("__key")), "__key", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
