@@ -1,9 +1,8 @@
 """Operators for preparing language-model training text on Spark.
 
 Each module holds one operator with its own interface; ``queries`` applies
-them with production settings to whole tables, and ``curation`` chains five of
-them. Functions that run inside tasks are shipped by value, so executors need
-only the third-party packages, not this one.
+them with production settings to whole tables. Functions that run inside tasks
+are shipped by value, so executors need only the third-party packages, not this one.
 """
 
 import sys

@@ -1,6 +1,6 @@
 """Ready-to-run corpus jobs ``(spark, folder)`` over a folder of Parquet tables.
 
-``folder`` holds ``documents`` (``doc_id``, ``text``, ``source``), ``benchmark``
+``folder`` holds ``documents`` (``doc_id``, ``text``, ``source``, ``lang``, ``n_chars``), ``benchmark``
 (``item_id``, ``text``), ``labels`` (``doc_id``, ``quality``) and ``pages`` (``page_id``,
 ``url``, ``html``) as ``<name>.parquet``. Every job covers whole tables and whole
 texts, and keeps its intermediate tables in a new folder below
@@ -14,7 +14,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from letargo.llm import cross_entropy, decontamination, exact_dedup, main_text, mixing, ngram_join, privacy, quality, repeated_text, token_files
+from letargo.llm import (
+    cross_entropy,
+    decontamination,
+    exact_dedup,
+    main_text,
+    merkle,
+    mixing,
+    ngram_join,
+    prefix_tree,
+    privacy,
+    quality,
+    quality_rules,
+    repeated_text,
+    token_files,
+)
 from letargo.session import job_folder, table
 
 QUALITY_FROM = 0.7
@@ -84,3 +98,22 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without strings of 400 bytes that stand anywhere else."""
     left = repeated_text.remove_repeats(table(spark, folder, "documents"), job_folder(spark, "repeated-passages"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents the quality rules keep, with the counts behind it."""
+    labels = table(spark, folder, "labels").withColumnRenamed("quality", "label")
+    return quality_rules.judge(table(spark, folder, "documents"), labels, job_folder(spark, "quality-rules"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest of every document and its proof against one root over all of them."""
+    row = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    leaves = table(spark, folder, "documents").select("doc_id", "lang", merkle.row_digest(*row).alias("digest"))
+    return merkle.manifest(leaves, "lang", ["doc_id"], job_folder(spark, "manifest"))
+
+
+def conversation_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Beginnings that conversations share, with totals below each."""
+    work = job_folder(spark, "conversation-tree")
+    return prefix_tree.prefix_tree(prefix_tree.turns_of(table(spark, folder, "conversations"), f"{work}/turns"), work)
