@@ -100,9 +100,3 @@ def attach_manager(spark: SparkSession, folder: str) -> DataFrame:
 def normalize_user_headers(users: DataFrame) -> DataFrame:
     """A user table exported with untidy headers, with usable column names."""
     return normalize_headers(users)
-
-
-def status_table(spark: SparkSession, folder: str, as_of: dt.date = RUN_DATE) -> DataFrame:
-    """Deduplicated users with idle days and status (shared by the reports)."""
-    return classified_users(_users(spark, folder), Policy(as_of))
-

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from letargo.functions.template import load_template
 from letargo.jobs import RUN_DATE, RUN_ID, SENDER
+from letargo.operators import receipts as rc
 from letargo.operators.audit import settle
 from letargo.operators.ledgers import exclude_notified
 from letargo.plans import delivery, history
@@ -54,7 +55,8 @@ def standard_run(
     return NoticeRun(spark, inputs, Policy(as_of), RunSettings(run_id, sender), work)
 
 
-def _receipts(spark: SparkSession, folder: str) -> DataFrame:
+def receipts_of(spark: SparkSession, folder: str) -> DataFrame:
+    """All delivery receipts."""
     return table(spark, folder, "entregas").select(*[f.name for f in RECEIPT_SCHEMA.fields])
 
 
@@ -107,7 +109,7 @@ def attach_inline_image(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dispatch_order(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, "dispatch_order").dispatch_order().select("audiencia", "id_destinatario", "orden")
+    return _run(spark, folder, "dispatch_order").dispatch_order()
 
 
 def render_template(spark: SparkSession, folder: str, escape: bool = True) -> DataFrame:
@@ -121,7 +123,7 @@ def render_template(spark: SparkSession, folder: str, escape: bool = True) -> Da
 def run_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The run's audit settled with its receipts, written under the run id."""
     run = _run(spark, folder, "run_audit")
-    settled = materialize(settle(run.pending_audit(), _receipts(spark, folder), run.run_id), run.stage_path("auditoria"))
+    settled = materialize(settle(run.pending_audit(), receipts_of(spark, folder), run.run_id), run.stage_path("auditoria"))
     run.audit.write_run(settled, run.run_id)
     return run.audit.read(run.run_id).select("run_id", "audiencia", "id_destinatario", "destinatario", "resultado")
 
@@ -130,7 +132,7 @@ def reconcile_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Stored messages of the run that have a successful receipt."""
     run = _run(spark, folder, "reconcile_delivery")
     run.write()
-    delivered = delivery.delivered_messages(run, _receipts(spark, folder))
+    delivered = delivery.delivered_messages(run, receipts_of(spark, folder))
     return delivered.select("audiencia", "id_destinatario", "destinatario", "message_id")
 
 
@@ -139,7 +141,7 @@ def delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     work = job_folder(spark, "delivery_reconciliation")
     run = standard_run(spark, folder, work)
     run.write()
-    return delivery.reconcile_run(run, _receipts(spark, folder), f"{work}/journal")
+    return delivery.reconcile_run(run, receipts_of(spark, folder), f"{work}/journal")
 
 
 def append_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,14 +149,14 @@ def append_ledger(spark: SparkSession, folder: str) -> DataFrame:
     work = job_folder(spark, "append_ledger")
     run = standard_run(spark, folder, work)
     run.write()
-    return delivery.append_delivered(run, _receipts(spark, folder), f"{work}/journal")
+    return delivery.append_delivered(run, receipts_of(spark, folder), f"{work}/journal")
 
 
 def resume_run(spark: SparkSession, folder: str) -> DataFrame:
     """Messages of the stopped run that still need sending, from the stored outbox."""
     run = _run(spark, folder, "resume_run")
     run.write()
-    return delivery.resume(run, _receipts(spark, folder)).select(*OUTBOX_COLUMNS)
+    return delivery.resume(run, receipts_of(spark, folder)).select(*OUTBOX_COLUMNS)
 
 
 def next_run_queue(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,7 +164,7 @@ def next_run_queue(spark: SparkSession, folder: str) -> DataFrame:
     work = job_folder(spark, "next_run_queue")
     first = standard_run(spark, folder, work)
     first.write()
-    delivery.reconcile_run(first, _receipts(spark, folder), f"{work}/journal")
+    delivery.reconcile_run(first, receipts_of(spark, folder), f"{work}/journal")
     second = first.rerun(f"{RUN_ID}b")
     return second.write().select("audiencia", "id_destinatario", "destinatario")
 
@@ -177,7 +179,7 @@ def ledger_growth_by_run(spark: SparkSession, folder: str) -> DataFrame:
     grow and how much each run's queue shrinks because of earlier runs.
     """
     work = job_folder(spark, "ledger_growth_by_run")
-    receipts = _receipts(spark, folder)
+    receipts = receipts_of(spark, folder)
     schedule = history.recorded_runs(receipts)
     journal = f"{work}/journal"
 
@@ -188,6 +190,29 @@ def ledger_growth_by_run(spark: SparkSession, folder: str) -> DataFrame:
     return history.ledger_growth(spark, work, journal, schedule)
 
 
+def ledger_live_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Both ledgers after compactions before, between and after the appends of a delivered run.
+
+    Delivered addresses arrive in three batches: one before a compaction begins, one after it
+    has read the ledger but before it is in force, one after that.
+    """
+    work = job_folder(spark, "ledger_live_compaction")
+    run = standard_run(spark, folder, work)
+    delivered = delivery.rows_to_append(run, rc.reconcile(run.recipients(), receipts_of(spark, folder), run.run_id))
+    rows = materialize(delivered.withColumn("entrega", F.pmod(F.xxhash64("id_destinatario"), F.lit(3))), f"{work}/entregados")
+    compacted = []
+    for audience, ledger in ((USER_AUDIENCE, run.inputs.user_ledger), (MANAGER_AUDIENCE, run.inputs.manager_ledger)):
+        first, second, third = (rows.where((F.col("audiencia") == audience) & (F.col("entrega") == n)) for n in range(3))
+        ledger.append(first)
+        prepared = ledger.prepare_compaction()
+        ledger.append(second)
+        ledger.publish(prepared)
+        ledger.append(third)
+        ledger.compact()
+        compacted.append(ledger.scan().select(F.lit(audience).alias("audiencia"), "correo"))
+    return compacted[0].unionByName(compacted[1])
+
+
 def scan_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The user ledger as stored, blank lines skipped."""
     return scan_ledger_source(spark, f"{folder}/notificados_usuario.parquet")

@@ -10,6 +10,7 @@ The inline banner is attached last, after every shuffle.
 from __future__ import annotations
 
 import dataclasses
+import functools
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
@@ -30,16 +31,9 @@ from letargo.session import materialize
 from letargo.sources import runs
 from letargo.sources.ledger import Ledger
 
-MESSAGE_COLUMNS = (
-    "run_id",
-    "audiencia",
-    "id_destinatario",
-    "destinatario",
-    "remitente",
-    "asunto",
-    "html",
-    "message_id",
-)
+# What the bodies of notices and digests are rendered from, besides a digest's member rows.
+USER_FIELDS = ("nombre", "dias_inactivo", "estado", "id_jefatura", "nombre_jefatura")
+MANAGER_FIELDS = ("etiqueta", "n_candidatos")
 AUDIENCES = (USER_AUDIENCE, MANAGER_AUDIENCE)
 
 
@@ -95,69 +89,88 @@ class NoticeRun:
 
     @cached_property
     def summary(self) -> DataFrame:
-        return manager_summary(self.candidates, manager_dimension(self.inputs.managers))
+        """One row per manager of dormant users, materialised once: messages and audit both read it."""
+        plan = manager_summary(self.candidates, manager_dimension(self.inputs.managers))
+        return materialize(plan, self.stage_path("jefaturas"))
 
     def _subjects(self) -> dict:
         return {USER_AUDIENCE: self.settings.user_subject, MANAGER_AUDIENCE: self.settings.manager_subject}
 
-    def user_messages(self) -> DataFrame:
-        """Notices to dormant users with an address not in the user ledger."""
-        s = self.settings
+    def user_recipients(self) -> DataFrame:
+        """Dormant users with an address not in the user ledger, with what their notice says."""
         addressed = self.candidates.where(F.col("correo").isNotNull())
         queued = exclude_notified(addressed, self.inputs.user_ledger.read(), "correo")
-        template = load_template(self.inputs.templates, USER_AUDIENCE)
         return queued.select(
-            F.lit(s.run_id).alias("run_id"),
             F.lit(USER_AUDIENCE).alias("audiencia"),
             F.col("id_usuario").alias("id_destinatario"),
             F.col("correo").alias("destinatario"),
-            F.lit(s.sender).alias("remitente"),
-            F.lit(s.user_subject).alias("asunto"),
-            user_notice_html(template, self.policy, s.banner_cid, s.escape).alias("html"),
-            message_id(s.run_id, USER_AUDIENCE, "id_usuario").alias("message_id"),
             F.lit(0).alias("__rank"),
             F.col("_ord").alias("__key"),
+            *USER_FIELDS,
         )
 
-    def manager_messages(self) -> DataFrame:
-        """Digests to managers with an address not in the manager ledger.
-
-        Member rows are built only for the managers that remain.
-        """
-        s = self.settings
+    def manager_recipients(self) -> DataFrame:
+        """Managers of dormant users with an address not in the manager ledger."""
         addressed = self.summary.where(F.col("correo_jefatura").isNotNull())
         queued = exclude_notified(addressed, self.inputs.manager_ledger.read(), "correo_jefatura")
-        members = self.candidates.join(queued.select("id_jefatura"), "id_jefatura", "left_semi")
-        digests = queued.join(digest_rows(members, s.escape), "id_jefatura", "inner")
-        template = load_template(self.inputs.templates, MANAGER_AUDIENCE)
-        return digests.select(
-            F.lit(s.run_id).alias("run_id"),
+        return queued.select(
             F.lit(MANAGER_AUDIENCE).alias("audiencia"),
             F.col("id_jefatura").alias("id_destinatario"),
             F.col("correo_jefatura").alias("destinatario"),
-            F.lit(s.sender).alias("remitente"),
-            F.lit(s.manager_subject).alias("asunto"),
-            manager_digest_html(template, s.banner_cid, s.escape).alias("html"),
-            message_id(s.run_id, MANAGER_AUDIENCE, "id_jefatura").alias("message_id"),
             F.lit(1).alias("__rank"),
             F.col("id_jefatura").alias("__key"),
+            *MANAGER_FIELDS,
         )
 
-    def bodies(self, audiences=AUDIENCES) -> DataFrame:
+    def recipients(self, audiences=AUDIENCES) -> DataFrame:
+        """Everyone the run writes to, before any message is rendered."""
         parts = []
         if USER_AUDIENCE in audiences:
-            parts.append(self.user_messages())
+            parts.append(self.user_recipients())
         if MANAGER_AUDIENCE in audiences:
-            parts.append(self.manager_messages())
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+            parts.append(self.manager_recipients())
+        return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+    def _message_columns(self, audience: str, subject: str, html) -> list:
+        return [
+            F.lit(self.run_id).alias("run_id"),
+            "audiencia",
+            "id_destinatario",
+            "destinatario",
+            F.lit(self.settings.sender).alias("remitente"),
+            F.lit(subject).alias("asunto"),
+            html.alias("html"),
+            message_id(self.run_id, audience, "id_destinatario").alias("message_id"),
+        ]
+
+    def user_messages(self, recipients: DataFrame | None = None) -> DataFrame:
+        """Notices to ``recipients``, by default all users of the run."""
+        s = self.settings
+        rows = self.user_recipients() if recipients is None else recipients.where(F.col("audiencia") == USER_AUDIENCE)
+        html = user_notice_html(load_template(self.inputs.templates, USER_AUDIENCE), self.policy, s.banner_cid, s.escape)
+        kept = [c for c in ("orden",) if c in rows.columns]
+        return rows.select(*self._message_columns(USER_AUDIENCE, s.user_subject, html), *kept)
+
+    def manager_messages(self, recipients: DataFrame | None = None) -> DataFrame:
+        """Digests to ``recipients``, by default all managers of the run.
+
+        Member rows are built only for these managers.
+        """
+        s = self.settings
+        rows = self.manager_recipients() if recipients is None else recipients.where(F.col("audiencia") == MANAGER_AUDIENCE)
+        members = self.candidates.join(rows.select(F.col("id_destinatario").alias("id_jefatura")), "id_jefatura", "left_semi")
+        digests = digest_rows(members, s.escape).withColumnRenamed("id_jefatura", "id_destinatario")
+        html = manager_digest_html(load_template(self.inputs.templates, MANAGER_AUDIENCE), s.banner_cid, s.escape)
+        kept = [c for c in ("orden",) if c in rows.columns]
+        return rows.join(digests, "id_destinatario", "inner").select(*self._message_columns(MANAGER_AUDIENCE, s.manager_subject, html), *kept)
+
+    def numbered_recipients(self, audiences=AUDIENCES) -> DataFrame:
+        """Recipients with ``orden``, their place in delivery: users by input order, then managers by id."""
+        return ordinal(self.recipients(audiences), ["__rank", "__key"], self.stage_path("orden"), "orden").drop("__rank", "__key")
 
     def dispatch_order(self, audiences=AUDIENCES) -> DataFrame:
-        """Delivery position of every message: users by input order, then digests by id."""
-        keys = self.bodies(audiences).select("audiencia", "id_destinatario", "message_id", "__rank", "__key")
-        return ordinal(keys, ["__rank", "__key"], self.stage_path("orden"), "orden").drop("__rank", "__key")
+        """Delivery position of every message."""
+        return self.numbered_recipients(audiences).select("audiencia", "id_destinatario", "orden")
 
     def banner(self):
         if self.inputs.resources is None:
@@ -165,18 +178,21 @@ class NoticeRun:
         return banner_part(self.inputs.resources, self.settings.banner_name, self.settings.banner_cid)
 
     def messages(self, audiences=AUDIENCES, with_order: bool = True) -> DataFrame:
-        """Complete messages (with ``mime``, ``tiene_banner`` and optionally ``orden``).
+        """Complete messages (with ``mime``, ``tiene_banner`` and ``orden``, null unless asked for).
 
-        With the order, the bodies are built once, sorted by dispatch key and
-        numbered in that same pass; joining numbered keys back by message id
-        would build every body twice and shuffle all of them a second time.
+        Recipients are numbered before anything is rendered, so the bodies of user notices,
+        the bulk of a run, are never sorted, shuffled or staged.
         """
-        bodies = self.bodies(audiences)
-        if with_order:
-            bodies = ordinal(bodies, ["__rank", "__key"], self.stage_path("mensajes"), "orden")
-        else:
+        recipients = self.numbered_recipients(audiences) if with_order else None
+        parts = []
+        if USER_AUDIENCE in audiences:
+            parts.append(self.user_messages(recipients))
+        if MANAGER_AUDIENCE in audiences:
+            parts.append(self.manager_messages(recipients))
+        bodies = functools.reduce(DataFrame.unionByName, parts)
+        if not with_order:
             bodies = bodies.withColumn("orden", F.lit(None).cast("long"))
-        return with_mime(bodies.drop("__rank", "__key"), self._subjects(), self.banner())
+        return with_mime(bodies, self._subjects(), self.banner())
 
     def pending_audit(self, audiences=AUDIENCES) -> DataFrame:
         rows = pending_audit(

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -58,11 +59,16 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema, fmt: str = "parquet", **options) -> DataFrame:
-    """Read ``path``; a path that does not exist yet reads as zero rows."""
+def read_or_empty(spark: SparkSession, path: str, schema, fmt: str = "parquet", file_col: str | None = None, **options) -> DataFrame:
+    """Read ``path``; a path that does not exist yet reads as zero rows.
+
+    ``file_col`` adds a column with the file that each row comes from.
+    """
     try:
-        return spark.read.schema(schema).options(**options).format(fmt).load(path)
+        df = spark.read.schema(schema).options(**options).format(fmt).load(path)
+        return df if file_col is None else df.withColumn(file_col, F.col("_metadata.file_path"))
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in (exc.getCondition() or "") or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
+            empty = spark.createDataFrame([], schema)
+            return empty if file_col is None else empty.withColumn(file_col, F.lit(None).cast("string"))
         raise

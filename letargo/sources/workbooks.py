@@ -1,4 +1,4 @@
-"""Raw user workbooks (Office Open XML) as a parallel scan.
+"""Raw user and manager workbooks (Office Open XML) as a parallel scan.
 
 Spark has no spreadsheet source, so each file is decoded inside
 ``mapInPandas`` with the standard library (``zipfile`` and streaming
@@ -9,18 +9,21 @@ lands in one task and one task never holds more than a bounded share.
 
 Every file yields one header record (``es_cabecera`` true) carrying the
 header check, followed by one record per sheet row that has a non-empty cell.
+A file that can't be read, for whatever reason, gives its header record alone.
 """
 
 from __future__ import annotations
 
-import sys
 import datetime as dt
 import io
+import itertools
 import math
 import posixpath
 import re
+import sys
 import zipfile
-import zlib
+from collections.abc import Iterator
+from dataclasses import dataclass
 from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree as ET
 
@@ -37,18 +40,45 @@ _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
-# Columns a user sheet may carry, and those a file must have to be accepted.
-SHEET_COLUMNS = ("id_usuario", "nombre", "correo", "ultimo_login", "id_jefatura", "area")
-REQUIRED_COLUMNS = ("id_usuario", "nombre", "correo", "ultimo_login", "id_jefatura")
-_ID_COLUMNS = ("id_usuario", "id_jefatura")
+
+@dataclass(frozen=True)
+class Sheet:
+    """What a kind of sheet holds, in any column order.
+
+    ``required`` columns must be in the header; ``dates`` may hold date cells. With ``intact``,
+    a file is read only when every part of it matches its checksum, read or not.
+    """
+
+    columns: tuple[str, ...]
+    required: tuple[str, ...]
+    ids: tuple[str, ...]
+    dates: tuple[str, ...] = ()
+    intact: bool = False
+
+    @property
+    def schema(self) -> str:
+        values = ", ".join(f"{c} {'bigint' if c in self.ids else 'string'}" for c in self.columns)
+        return f"path string, fila int, {values}, es_cabecera boolean, columnas_faltantes string, error string"
+
+
+USER_SHEET = Sheet(
+    columns=("id_usuario", "nombre", "correo", "ultimo_login", "id_jefatura", "area"),
+    required=("id_usuario", "nombre", "correo", "ultimo_login", "id_jefatura"),
+    ids=("id_usuario", "id_jefatura"),
+    dates=("ultimo_login",),
+)
+MANAGER_SHEET = Sheet(
+    columns=("id_jefatura", "nombre", "correo", "sede"),
+    required=("id_jefatura", "nombre", "correo"),
+    ids=("id_jefatura",),
+    intact=True,
+)
 
 # Built-in number formats that display dates or times.
 _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), 45, 46, 47, *range(50, 59)])
 
-SCAN_SCHEMA = (
-    "path string, fila int, id_usuario bigint, nombre string, correo string, ultimo_login string, "
-    "id_jefatura bigint, area string, es_cabecera boolean, columnas_faltantes string, error string"
-)
+# Sheet rows put into columns at a time.
+FRAME_ROWS = 20_000
 
 # Target bytes of workbook content per task.
 TARGET_TASK_BYTES = 64 << 20
@@ -223,10 +253,10 @@ def _integer(kind: str, value: str | None):
     return n if n is not None and _LONG_MIN <= n <= _LONG_MAX else None
 
 
-def _text(book: Workbook, kind: str, value: str | None, style: int, as_login: bool):
+def _text(book: Workbook, kind: str, value: str | None, style: int, as_date: bool):
     if value is None:
         return None
-    if kind == "n" and as_login and style in book.date_styles:
+    if kind == "n" and as_date and style in book.date_styles:
         try:
             return book.serial_to_text(float(value))
         except (ValueError, OverflowError):
@@ -236,93 +266,96 @@ def _text(book: Workbook, kind: str, value: str | None, style: int, as_login: bo
     return value
 
 
-def decode_workbook(path: str, content: bytes) -> list[dict]:
+def decode_workbook(path: str, content: bytes, sheet: Sheet = USER_SHEET) -> list[dict]:
     """The header record and the data records of one workbook file.
 
     A damaged file gives only a header record, with the error and all required
     columns missing.
     """
     try:
-        return _decode_workbook(path, content)
-    except _DAMAGE as exc:
-        return [{"path": path, "fila": None, "es_cabecera": True, "columnas_faltantes": ",".join(REQUIRED_COLUMNS),
-                 "error": f"{type(exc).__name__}: {exc}"}]
+        return list(_records(path, content, sheet))
+    except Exception as exc:  # whatever is wrong with one file must not stop the others
+        return [_unreadable(path, sheet, exc)]
+
 
+def _unreadable(path: str, sheet: Sheet, exc: Exception) -> dict:
+    return {"path": path, "fila": None, "es_cabecera": True, "columnas_faltantes": ",".join(sheet.required),
+            "error": f"{type(exc).__name__}: {exc}"}
 
-def _decode_workbook(path: str, content: bytes) -> list[dict]:
-    header = {"path": path, "fila": None, "es_cabecera": True, "columnas_faltantes": None, "error": None}
+
+def _records(path: str, content: bytes, sheet: Sheet) -> Iterator[dict]:
     book = Workbook(content)
+    if sheet.intact and (broken := book.zip.testzip()) is not None:
+        raise zipfile.BadZipFile(f"bad checksum of {broken}")
     rows = book.rows()
     first = next(rows, None)
     positions: dict[str, int] = {}
     if first is not None and first[0] == 1:
-        header["fila"] = 1
         for col, (kind, value, style) in sorted(first[1].items()):
             name = (_text(book, kind, value, style, False) or "").strip().lower()
             positions.setdefault(name, col)
     elif first is not None:
-        rows = _chain(first, rows)
-    missing = [c for c in REQUIRED_COLUMNS if c not in positions]
-    header["columnas_faltantes"] = ",".join(missing) if missing else None
-    out = [header]
-    try:
-        for number, cells in rows:
-            if not any(v is not None and v != "" for _, v, _ in cells.values()):
-                continue
-            rec = {"path": path, "fila": number, "es_cabecera": False,
-                   "columnas_faltantes": header["columnas_faltantes"], "error": None}
-            for name in SHEET_COLUMNS:
-                cell = cells.get(positions[name]) if name in positions else None
-                if cell is None:
-                    rec[name] = None
-                elif name in _ID_COLUMNS:
-                    rec[name] = _integer(cell[0], cell[1])
-                else:
-                    rec[name] = _text(book, cell[0], cell[1], cell[2], name == "ultimo_login")
-            out.append(rec)
-    except _DAMAGE as exc:
-        header["error"] = f"{type(exc).__name__}: {exc}"
-        return [header]
-    return out
-
-
-def _chain(first, rest):
-    yield first
-    yield from rest
-
-
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, KeyError, ValueError, IndexError, OverflowError)
-_OUT_COLUMNS = [c.split()[0] for c in SCAN_SCHEMA.split(", ")]
-
-
-def _decode_batches(batches):
-    for batch in batches:
-        records = []
-        for path, content in zip(batch["path"], batch["contenido"]):
-            records.extend(decode_workbook(path, bytes(content)))
-        # Object columns keep 64-bit ids exact and nulls as None.
-        yield pd.DataFrame(
-            {c: pd.Series([r.get(c) for r in records], dtype=object) for c in _OUT_COLUMNS}
-        )
-
-
-def decode_files(files: DataFrame, path_col: str = "path", content_col: str = "contenido",
-                 length_col: str | None = "longitud") -> DataFrame:
-    """Header and data records of every workbook in a (path, content) table.
-
-    Files are hash-partitioned by path into enough tasks that each holds
-    about TARGET_TASK_BYTES of content (at least one task per core).
+        rows = itertools.chain([first], rows)
+    missing = ",".join(c for c in sheet.required if c not in positions) or None
+    yield {"path": path, "fila": 1 if positions else None, "es_cabecera": True, "columnas_faltantes": missing, "error": None}
+    for number, cells in rows:
+        if not any(v is not None and v != "" for _, v, _ in cells.values()):
+            continue
+        rec = {"path": path, "fila": number, "es_cabecera": False, "columnas_faltantes": missing, "error": None}
+        for name in sheet.columns:
+            cell = cells.get(positions[name]) if name in positions else None
+            if cell is None:
+                rec[name] = None
+            elif name in sheet.ids:
+                rec[name] = _integer(cell[0], cell[1])
+            else:
+                rec[name] = _text(book, cell[0], cell[1], cell[2], name in sheet.dates)
+        yield rec
+
+
+def _frame(records: list[dict], names: list[str]) -> pd.DataFrame:
+    # Object columns keep 64-bit ids exact and nulls as None.
+    return pd.DataFrame({c: pd.Series([r.get(c) for r in records], dtype=object) for c in names})
+
+
+def _decoder(sheet: Sheet):
+    names = [c.split()[0] for c in sheet.schema.split(", ")]
+
+    def decode(batches):
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["contenido"]):
+                # A file's rows are held back until all of it has been read: it counts whole or not at all.
+                frames = []
+                try:
+                    records = _records(path, bytes(content), sheet)
+                    while some := list(itertools.islice(records, FRAME_ROWS)):
+                        frames.append(_frame(some, names))
+                except Exception as exc:  # whatever is wrong with one file must not stop the others
+                    frames = [_frame([_unreadable(path, sheet, exc)], names)]
+                yield from frames
+
+    return decode
+
+
+def spread_files(files: DataFrame, *columns: str, length_col: str | None = "longitud") -> DataFrame:
+    """``columns`` of a file listing, the first of which is the path, dealt to tasks by path.
+
+    There are enough tasks for each to hold about TARGET_TASK_BYTES of content, and at least
+    one per core.
     """
-    spark = files.sparkSession
-    tasks = spark.sparkContext.defaultParallelism
+    tasks = files.sparkSession.sparkContext.defaultParallelism
     if length_col is not None:
         total = files.agg(F.sum(length_col)).first()[0] or 0
         tasks = max(tasks, math.ceil(total / TARGET_TASK_BYTES))
-    chosen = files.select(F.col(path_col).alias("path"), F.col(content_col).alias("contenido"))
-    return chosen.repartition(tasks, "path").mapInPandas(_decode_batches, SCAN_SCHEMA)
+    return files.select(*columns).repartition(tasks, columns[0])
+
+
+def decode_files(files: DataFrame, sheet: Sheet = USER_SHEET) -> DataFrame:
+    """Header and data records of every workbook in a file listing (path, longitud, contenido)."""
+    return spread_files(files, "path", "contenido").mapInPandas(_decoder(sheet), sheet.schema)
 
 
-def scan_workbooks(files: DataFrame, **kw) -> DataFrame:
-    """One row per non-empty sheet row: path, fila and the six user values."""
-    records = decode_files(files, **kw)
-    return records.where(~F.col("es_cabecera")).select("path", "fila", *SHEET_COLUMNS)
+def scan_workbooks(files: DataFrame, sheet: Sheet = USER_SHEET) -> DataFrame:
+    """One row per non-empty sheet row: path, fila and the values of the sheet's columns."""
+    records = decode_files(files, sheet)
+    return records.where(~F.col("es_cabecera")).select("path", "fila", *sheet.columns)

@@ -8,6 +8,9 @@ neither loses nor repeats rows.
 
 from __future__ import annotations
 
+import functools
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +20,7 @@ from letargo.operators import receipts as rc
 from letargo.operators.ledgers import exclude_notified
 from letargo.policy import MANAGER_AUDIENCE, USER_AUDIENCE
 from letargo.session import read_or_empty
-from letargo.sources.ledger import Ledger, of_stream, stream_batch
+from letargo.sources.ledger import Ledger, of_run, of_stream, stream_batch, stream_name
 
 JOURNAL_SCHEMA = "audiencia string, id_destinatario bigint, correo string, lote string"
 
@@ -27,28 +30,36 @@ def ledger_appender(
     ledgers: dict[str, Ledger],
     run_id: str,
     journal: str,
+    checkpoint: str,
 ):
     """The foreachBatch function of the receipt-to-ledger stream.
 
     For micro-batch N: messages of ``outbox`` with an ok=true receipt of the
     run in the batch, not appended by an earlier batch of this stream, whose
     address is not in their ledger as it was before the stream's own appends.
-    They go to ``journal/lote=<run_id>-N``, then to each audience's ledger
-    under the same batch id, both overwritten on replay.
+    They go to ``journal/lote=<run_id>.<query id>-N``, then to each audience's
+    ledger under the same batch id, both overwritten on replay. The query id is
+    the one that ``checkpoint`` keeps: a restart goes on under it, while a stream
+    with a new checkpoint counts its batches from 0 again but under a new id, and
+    so replaces nothing that an earlier stream appended.
     """
 
+    @functools.cache
+    def stream(spark) -> str:
+        lines = spark.read.text(f"{checkpoint}/metadata", wholetext=True)
+        return stream_name(run_id, json.loads(lines.first()["value"])["id"])
+
     def append(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lote = stream_batch(run_id, batch_id)
+        name = stream(spark)
+        lote = stream_batch(name, batch_id)
         delivered = rc.reconcile(outbox, batch, run_id).select("audiencia", "id_destinatario", "destinatario")
-        earlier = read_or_empty(spark, journal, JOURNAL_SCHEMA).where(
-            of_stream(run_id) & (F.col("lote") < lote)
-        )
+        earlier = read_or_empty(spark, journal, JOURNAL_SCHEMA).where(of_stream(name) & (F.col("lote") < lote))
         fresh = rc.match_messages(delivered, earlier.select("audiencia", "id_destinatario"), "left_anti")
         parts = []
         for audience, ledger in ledgers.items():
             mine = fresh.where(F.col("audiencia") == audience)
-            parts.append(exclude_notified(mine, ledger.read(exclude_stream=run_id), "destinatario"))
+            parts.append(exclude_notified(mine, ledger.read(exclude_stream=name), "destinatario"))
         rows = parts[0]
         for p in parts[1:]:
             rows = rows.unionByName(p)
@@ -74,7 +85,7 @@ def start_ledger_stream(
     """Start appending delivered addresses of run ``run_id`` as receipts stream in."""
     relevant = receipts.where((F.col("run_id") == run_id) & (F.col("ok") == F.lit(True)))
     ledgers = {USER_AUDIENCE: user_ledger, MANAGER_AUDIENCE: manager_ledger}
-    writer = relevant.writeStream.foreachBatch(ledger_appender(outbox, ledgers, run_id, journal))
+    writer = relevant.writeStream.foreachBatch(ledger_appender(outbox, ledgers, run_id, journal, checkpoint))
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -82,7 +93,7 @@ def read_journal(spark, journal: str, run_id: str | None = None) -> DataFrame:
     """Rows that the streams of ``run_id``, or of all runs, have appended."""
     rows = read_or_empty(spark, journal, JOURNAL_SCHEMA)
     if run_id is not None:
-        rows = rows.where(of_stream(run_id))
+        rows = rows.where(of_run(run_id))
     return rows.select("audiencia", "id_destinatario", "correo")
 
 

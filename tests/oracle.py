@@ -18,6 +18,8 @@ TABLES = (
     "entregas",
     "plantillas",
     "recursos",
+    "cambios_usuarios",
+    "cambios_jefaturas",
 )
 
 

@@ -2,10 +2,11 @@
 
 import pytest
 
-from letargo.jobs import accounts, notices, reference_sql, reports, streams
+from letargo.jobs import accounts, history, history_sql, notices, reference_sql, reports, streams
 from tests.oracle import assert_same
 
-MODULES = (accounts, reports, notices, streams)
+MODULES = (accounts, reports, notices, streams, history)
+SQL = {**reference_sql.BY_QUERY, **history_sql.BY_QUERY}
 
 
 def job(name):
@@ -16,11 +17,11 @@ def job(name):
     raise LookupError(name)
 
 
-NAMES = sorted(reference_sql.BY_QUERY)
+NAMES = sorted(SQL)
 
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_job_matches_sql(spark, request, which, name):
     folder = request.getfixturevalue(which)
-    assert_same(job(name)(spark, folder), folder, reference_sql.BY_QUERY[name])
+    assert_same(job(name)(spark, folder), folder, SQL[name])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from letargo.jobs import notices
-from letargo.plans import delivery
+from letargo.plans import delivery, history
 from letargo.plans.run import NoticeRun, RunInputs
 from letargo.policy import Policy, RunSettings, SchemaError
 from letargo.session import table
@@ -207,9 +207,11 @@ def test_replayed_runs_never_requeue_earlier_deliveries(spark, tiny, scratch):
         assert growth[(first_id, r["audiencia"])]["en_cola"] == r["count"]
 
 
-def test_run_date_needs_a_dated_id():
-    from letargo.plans.history import run_date
-
-    assert run_date("run-20260701") == dt.date(2026, 7, 1)
-    with pytest.raises(ValueError):
-        run_date("run-otra")
+def test_runs_without_a_date_are_reported(spark, scratch):
+    assert history.run_date("run-20260701") == dt.date(2026, 7, 1)
+    assert history.run_date("run-otra") is None and history.run_date("run-20261399") is None
+    receipts = spark.createDataFrame([("run-otra",), ("run-20260701",), (None,), ("run-20260105",)], "run_id string")
+    schedule = history.recorded_runs(receipts)
+    assert schedule == [("run-20260105", dt.date(2026, 1, 5)), ("run-20260701", dt.date(2026, 7, 1)), ("run-otra", None)]
+    growth = history.ledger_growth(spark, scratch, f"{scratch}/journal", schedule)
+    assert [tuple(r) for r in growth.collect()] == [("run-otra", None, None, None, None, None)]

@@ -76,6 +76,23 @@ def test_ledger_stream_equals_batch_append_across_restart(spark, tiny, scratch):
     assert 0 < halfway < len(streamed)
 
 
+def test_a_stream_with_a_new_checkpoint_keeps_earlier_appends(spark, tiny, scratch):
+    run = notices.standard_run(spark, tiny, scratch)
+    stored = run.write().where("audiencia = 'usuario'").orderBy("orden").limit(2).collect()
+    before = run.inputs.user_ledger.read().count()
+    for n, message in enumerate(stored):
+        receipt = [(run.run_id, "usuario", message["id_destinatario"], True, None, dt.datetime(2026, 7, 2))]
+        spark.createDataFrame(receipt, RECEIPT_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in{n}")
+        query = rs.start_ledger_stream(
+            stream(spark, f"{scratch}/in{n}", RECEIPT_SCHEMA), run.outbox.read(run.run_id), run.inputs.user_ledger,
+            run.inputs.manager_ledger, run.run_id, f"{scratch}/journal", f"{scratch}/ck{n}",
+        )
+        query.awaitTermination()
+    appended = {r["correo"] for r in rs.read_journal(spark, f"{scratch}/journal", run.run_id).collect()}
+    assert appended == {m["destinatario"] for m in stored} and len(appended) == 2
+    assert run.inputs.user_ledger.read().count() == before + 2
+
+
 def test_user_stream_equals_batch(spark, small, scratch):
     users = table(spark, small, "usuarios")
     source = f"{scratch}/usuarios"

@@ -7,7 +7,7 @@ import pytest
 
 from letargo.jobs import workbooks as jobs
 from letargo.session import table
-from letargo.sources.workbooks import decode_workbook, scan_workbooks
+from letargo.sources.workbooks import MANAGER_SHEET, decode_files, decode_workbook, scan_workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -121,6 +121,38 @@ def test_unreadable_file_is_reported():
     assert header["error"] and header["columnas_faltantes"]
 
 
+def _encrypted(content):
+    """The same file with the flag of encryption set on every entry."""
+    out = bytearray(content)
+    for mark, flags in ((b"PK\x03\x04", 6), (b"PK\x01\x02", 8)):
+        at = content.find(mark)
+        while at >= 0:
+            out[at + flags] |= 1
+            at = content.find(mark, at + 4)
+    return bytes(out)
+
+
+def test_no_single_file_stops_a_scan(spark):
+    good = build([HEADER, (2, [("A", ("n", "1"))]), (3, [("A", ("n", "2"))])], SHARED)
+    broken = good.replace(b"<v>2</v>", b"<v>3</v>")
+    files = {"/locked.xlsx": _encrypted(good), "/sum.xlsx": broken, "/cut.xlsx": good[: len(good) // 2], "/none.xlsx": b"", "/good.xlsx": good}
+    listing = spark.createDataFrame([(p, c, len(c)) for p, c in files.items()], "path string, contenido binary, longitud bigint")
+    records = decode_files(listing).collect()
+    assert {r["path"] for r in records if r["error"]} == set(files) - {"/good.xlsx"}
+    assert [r["id_usuario"] for r in records if not r["es_cabecera"]] == [1, 2]
+
+
+def test_manager_sheet_without_a_site(spark, scratch):
+    shared = (" Correo ", "ID_JEFATURA", "nombre")
+    rows = [(1, [("A", ("s", 0)), ("B", ("s", 1)), ("C", ("s", 2))]), (3, [("A", ("i", " x ")), ("B", ("n", "7"))])]
+    other = build(rows, shared).replace(b"<v>42</v>", b"<v>43</v>")  # only the second sheet is damaged
+    files = [("/b.xlsx", build(rows, shared)), ("/a.xlsx", other)]
+    listing = spark.createDataFrame([(p, c, len(c)) for p, c in files], "path string, contenido binary, longitud bigint")
+    managers, rejected = jobs.ingest(listing, scratch, MANAGER_SHEET)
+    assert [tuple(r) for r in managers.drop("_ord").collect()] == [("/b.xlsx", 3, 7, None, " x ", None)]
+    assert [r["path"] for r in rejected.collect()] == ["/a.xlsx"]
+
+
 def test_ingest_rejects_whole_files_and_orders(spark, scratch):
     good = build([HEADER, (2, [("A", ("n", "1"))]), (3, [("A", ("n", "2"))])], SHARED)
     bad = build([(1, [("A", ("s", 0))]), (2, [("A", ("n", "9"))])], SHARED)
@@ -160,3 +192,36 @@ def test_workbook_dormant_accounts_runs(spark, request, which):
     rows = df.collect()
     assert all(r["estado"] in ("Inactivo", "Desactivado") for r in rows)
     assert len({(r["path"], r["fila"]) for r in rows}) == len(rows)
+
+
+def test_run_from_files_in_any_order(spark, tmp_path):
+    # Made-up people; user 1 is in both files, and the first file in path order counts.
+    def users(*rows):
+        return build([HEADER, *((n, [("A", ("n", str(i))), ("B", ("i", name)), ("C", ("i", mail)), ("E", ("n", "5"))]) for n, i, name, mail in rows)], SHARED)
+
+    def managers(name):
+        shared = ("id_jefatura", "nombre", "correo", "sede")
+        return build([(1, [(c, ("s", i)) for i, c in enumerate("ABCD")]), (2, [("A", ("n", "5")), ("B", ("i", name)), ("C", ("i", "jefa@x.test"))])], shared)
+
+    books = [("/b.xlsx", users((2, 1, "late", "late@x.test"), (9, 3, "Cy", "cy@x.test"))), ("/a.xlsx", users((4, 2, "Bo", "bo@x.test"), (7, 1, "Al", "al@x.test"))), ("/c.xlsx", b"?")]
+    sheets = [("/n.xlsx", managers("second")), ("/m.xlsx", managers("Jefa")), ("/l.xlsx", b"")]
+    ledgers = [("/u.csv", "usuario", b"nota,correo\r\n\r\nx,bo@x.test\r\n"), ("/j.csv", "jefatura", b"correo\nBO@x.test\n"), ("/z.csv", "usuario", b"")]
+    results = []
+    for turn in (1, -1):
+        folder = str(tmp_path / f"in{turn}")
+        for name, files in (("libros", books), ("libros_jefaturas", sheets)):
+            listing = [(p, c, len(c)) for p, c in files[::turn]]
+            spark.createDataFrame(listing, "path string, contenido binary, longitud bigint").write.parquet(f"{folder}/{name}.parquet")
+        listing = [(p, a, c, len(c)) for p, a, c in ledgers[::turn]]
+        spark.createDataFrame(listing, "path string, audiencia string, contenido binary, longitud bigint").write.parquet(f"{folder}/archivos_notificados.parquet")
+        templates = [("usuario", "{{NOMBRE_USUARIO}} {{NOMBRE_JEFATURA}}"), ("jefatura", "{{NOMBRE_JEFATURA}} {{N_ENVIADOS}} {{FILAS_TABLA}}")]
+        spark.createDataFrame(templates, "nombre string, html string").write.parquet(f"{folder}/plantillas.parquet")
+        spark.createDataFrame([], "nombre string, contenido binary").write.parquet(f"{folder}/recursos.parquet")
+        work = str(tmp_path / f"out{turn}")
+        results.append([tuple(r) for r in jobs.run_from_files(spark, folder, work).write().orderBy("orden").collect()])
+        rejected = [spark.read.parquet(f"{work}/{kind}/rechazados").collect() for kind in ("usuarios", "jefaturas", "registros_previos")]
+        assert [[r["path"] for r in rows] for rows in rejected] == [["/c.xlsx"], ["/l.xlsx"], ["/z.csv"]]
+    rows = [(r[1], r[2], r[3], r[9]) for r in results[0]]
+    assert rows == [("usuario", 1, "al@x.test", 1), ("usuario", 3, "cy@x.test", 2), ("jefatura", 5, "jefa@x.test", 3)]
+    assert results[0][0][6] == "Al Jefa" and results[0][2][6].startswith("Jefa 3 <tr><td>2</td>")
+    assert results[0] == results[1]
