@@ -23,6 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ CACHE_WORDS = 300_000
 CACHED_LENGTH = 64
 JOINED_WORDS = 256
 SPACE_IN_GAP = re.compile(r"\s \s")
+TEXT_BYTES = 1 << 19  # encoded at a time: words and tokens in Python take some fifty times as much
 PART_TOKENS = 8_000_000
 GROUP_TOKENS = 1 << 20
 
@@ -98,8 +100,7 @@ def _tokenize(definition: str, end_id: int, kind: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = Encoder(definition, kind), array(kind, [end_id]).tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for part in _groups(batch, "text", TEXT_BYTES):
                 ids = [x + end for x in encoder.encode([t or "" for t in part["text"].to_pylist()])]
                 yield pa.record_batch([part["doc_id"], pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
@@ -121,8 +122,8 @@ def _count(kind: str) -> Callable:
 
 
 def _groups(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
-    """Runs of rows whose binary values add up to about ``size`` bytes."""
-    ends = np.cumsum([len(x) for x in batch[column].to_pylist()])
+    """Runs of rows whose values add up to about ``size`` bytes."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     at = 0
     while at < batch.num_rows:
         done = ends[at - 1] if at else 0
@@ -145,8 +146,9 @@ def _code(lengths: np.ndarray, borders: list[int], kind: str) -> Callable:
                 counts = np.array([len(x) // width for x in ids], np.int64)
                 bounds = np.concatenate([[0], np.cumsum(counts)])
                 bits, at, marks, marks_at = huffman.encode(np.frombuffer(b"".join(ids), kind), bounds, code)
-                keys = batch["doc_id"].to_pandas()
-                part = np.where(keys.isna(), len(borders), np.searchsorted(borders, keys.fillna(0).astype("int64"), "left"))
+                keys = pc.fill_null(batch["doc_id"], 0).to_numpy(zero_copy_only=False)  # null or not, ids stay whole numbers
+                missing = pc.is_null(batch["doc_id"]).to_numpy(zero_copy_only=False)
+                part = np.where(missing, len(borders), np.searchsorted(np.array(borders, np.int64), keys, "left"))
                 yield pa.record_batch(
                     [pa.array(part.astype(np.int32)), batch["doc_id"], pa.array(counts), _pieces(bits.tobytes(), at, 4), _pieces(marks.tobytes(), marks_at, 4)],
                     names=["part", "doc_id", "n_tokens", "bits", "marks"],
@@ -190,7 +192,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 2)
     spark.createDataFrame([(int(i), int(lengths[i])) for i in np.flatnonzero(lengths)], "id int, length int").coalesce(1).write.parquet(f"{folder}/codebook")
 
     n_parts = max(1, round(int(totals.sum()) / PART_TOKENS))
-    borders = sorted({int(x) for x in ids.approxQuantile("doc_id", [i / n_parts for i in range(1, n_parts)], 0.1 / n_parts)}) if n_parts > 1 else []
+    borders = sorted({min(int(x), (1 << 63) - 1) for x in ids.approxQuantile("doc_id", [i / n_parts for i in range(1, n_parts)], 0.1 / n_parts)}) if n_parts > 1 else []
     (
         ids.mapInArrow(_code(lengths, borders, kind), "part int, doc_id long, n_tokens long, bits binary, marks binary")
         .repartitionById(len(borders) + 1, "part")

@@ -66,6 +66,14 @@ def test_round_trip_in_id_order(spark, scratch):
     assert sums == {(r["doc_id"], zlib.crc32(r["ids"])) for r in got}
 
 
+def test_large_ids_keep_their_order_beside_a_missing_one(spark, scratch, monkeypatch):
+    monkeypatch.setattr("letargo.llm.token_files.PART_TOKENS", 20)
+    first = (1 << 60) + 1
+    rows = [(first + (i * 37) % 101, f"text {i}") for i in range(101)] + [(None, "none")]
+    write_tokens(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), _path(), scratch)
+    assert [r["doc_id"] for r in read_tokens(spark, scratch).orderBy("start").collect()] == [*range(first, first + 101), None]
+
+
 def test_empty_table(spark, scratch):
     write_tokens(spark.createDataFrame([], "doc_id long, text string"), _path(), scratch)
     assert read_tokens(spark, scratch).collect() == []
