@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from letargo.llm.sketches import in_bitmap, key_bitmap
+from letargo.llm.sketches import in_bitmap, key_bitmap, tally
 from letargo.llm.words import ALNUM, slices, words
 from letargo.session import materialize
 
@@ -146,15 +146,20 @@ def _surroundings(known, terms) -> Callable:
 
 
 def _term_documents(bitmap) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents of the task each word in question stands."""
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
             for part in slices(batch["text"]):
                 hashes, bounds = words(part, ALNUM)
                 held = in_bitmap(hashes, bitmap.value)
                 doc = np.searchsorted(bounds, held, "right")
                 pairs = np.unique(np.stack([hashes[held].view(np.int64), doc]), axis=1)
-                terms, n = np.unique(pairs[0], return_counts=True)
-                yield pa.record_batch([pa.array(terms), pa.array(n)], names=["term", "n"])
+                yield np.unique(pairs[0], return_counts=True)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for terms, n in tally(counts(batches)):
+            yield pa.record_batch([pa.array(terms), pa.array(n)], names=["term", "n"])
 
     return run
 

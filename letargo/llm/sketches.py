@@ -28,6 +28,29 @@ def in_bitmap(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     return np.flatnonzero(bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
 
 
+def tally(parts: Iterator[tuple[np.ndarray, np.ndarray]], limit: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Add up counts of 64-bit keys: each key once, or once more for every ``limit`` different keys held."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    size = 0
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        keys, at = np.unique(np.concatenate([np.zeros(0, np.int64), *(k for k, _ in held)]), return_inverse=True)
+        total = np.zeros(len(keys), np.int64)
+        np.add.at(total, at, np.concatenate([np.zeros(0, np.int64), *(n for _, n in held)]))
+        return keys, total
+
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size > 2 * limit:
+            held = [merged()]
+            size = len(held[0][0])
+            if size > limit:
+                yield held.pop()
+                size = 0
+    yield merged()
+
+
 def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the blocks of counts (``layer``, ``at``, ``counts``) that this task owns, one at a time."""
     totals: dict[tuple[int, int], np.ndarray] = {}
