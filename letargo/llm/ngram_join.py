@@ -38,6 +38,7 @@ from letargo.llm.words import SPACED, Slice, Words, mix, shingles, slices, words
 from letargo.session import materialize
 
 CELLS = 1 << 20
+PART = 1 << 18  # bytes of text hashed at a time; working arrays take some eighty times as much
 BLOCK = 1 << 15
 LEADERS = 4
 PARITY_WORDS = 4
@@ -96,7 +97,7 @@ def _frequencies(size: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, np.int64)
         for batch in batches:
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], PART):
                 np.add.at(total, _cell(shingles(words(part, SPACED), size).hashes), 1)
         for at in range(0, CELLS, BLOCK):
             yield pa.record_batch([pa.array([0], pa.int32()), pa.array([at]), pa.array([total[at : at + BLOCK].tobytes()])], names=["layer", "at", "counts"])
@@ -109,7 +110,7 @@ def _rows(size: int, percent: int, levels, shared=None) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], PART):
                 found = distinct_shingles(part, size)
                 n = np.diff(found.bounds)
                 doc = _owners(found.bounds)
@@ -134,7 +135,7 @@ def _vectors(size: int, bitmap) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], PART):
                 found = distinct_shingles(part, size)
                 ids = _set_ids(found)
                 wanted = in_bitmap(ids, bitmap.value)

@@ -27,6 +27,7 @@ SAMPLE = 6000
 RANK = 32
 NEIGHBOURS = 10
 SHARPNESS = 8.0
+PART = 1 << 18  # bytes of text described at a time
 _CLASSES = 32
 _WORDS = 1024
 WIDTH = _CLASSES * _CLASSES + _WORDS + 2
@@ -129,8 +130,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
 def _score(model) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"]):
-                scores = vote(model.value, describe(part))
+            for part in slices(batch["text"], PART):
+                scores = vote(Model(*model.value), describe(part))
                 others = batch.slice(part.first, len(scores)).drop_columns(["text"])
                 yield pa.record_batch([*others.columns, pa.array(scores)], names=[*others.schema.names, "score"])
 
@@ -143,7 +144,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     Null text counts as empty and is scored like any other. Without labelled documents
     all scores are 0.5.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))  # executors need not know the class
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_score(shared), "doc_id long, score double")
 
 
@@ -155,8 +156,8 @@ def held_out(doc_id: Column) -> Column:
 def _select(model, least: float) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"]):
-                scores = vote(model.value, describe(part))
+            for part in slices(batch["text"], PART):
+                scores = vote(Model(*model.value), describe(part))
                 yield batch.slice(part.first, len(scores)).filter(pa.array(scores >= least))
 
     return run
@@ -164,4 +165,4 @@ def _select(model, least: float) -> Callable:
 
 def select_good(docs: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score at least ``least``, with all their columns."""
-    return docs.mapInArrow(_select(docs.sparkSession.sparkContext.broadcast(model), least), docs.schema)
+    return docs.mapInArrow(_select(docs.sparkSession.sparkContext.broadcast(tuple(model)), least), docs.schema)
