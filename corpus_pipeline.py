@@ -22,28 +22,38 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality.select_good(docs, quality.train(table(spark, sf_dir, "documents"), labels))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add ``__key``, which tells rows apart whose ids are missing or shared; only full copies have the same."""
+    return docs.withColumn("__key", F.xxhash64("doc_id", "text"))
+
+
+def _rows(keyed: DataFrame, *columns: str) -> DataFrame:
+    """Text and ``columns`` of each row, with its key for an id."""
+    return keyed.select(F.col("__key").alias("doc_id"), "text", *columns)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = ngram_join.near_duplicates(docs, job_folder(spark, "pipeline-near-duplicates"))
-    key = F.coalesce(F.col("doc_id"), F.lit(-(1 << 63))).alias("__key")  # rows without an id have a key too
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key)
-    return docs.withColumn("__key", key).join(first, "__key", "left_semi").dropDuplicates(["__key", "text"]).select(*docs.columns)
+    """Keep one document of each group of near duplicates."""
+    keyed = _keyed(docs)
+    groups = ngram_join.near_duplicates(_rows(keyed), job_folder(spark, "pipeline-near-duplicates"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__key"))
+    return keyed.join(first, "__key", "left_semi").dropDuplicates(["__key"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in benchmark items."""
-    keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))  # ids may be missing or shared
-    rows = keyed.select(F.col("__key").alias("doc_id"), "text")
-    found = decontamination.contamination(rows, table(spark, sf_dir, "benchmark"), job_folder(spark, "pipeline-contamination"))
+    keyed = _keyed(docs)
+    found = decontamination.contamination(_rows(keyed), table(spark, sf_dir, "benchmark"), job_folder(spark, "pipeline-contamination"))
     return keyed.join(found.where("contaminated").select(F.col("doc_id").alias("__key")), "__key", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents until each source has its target number of words."""
-    mixed = mixing.mix_sources(docs, job_folder(spark, "pipeline-mix"))
-    copies = mixed.groupBy(F.col("doc_id").alias("mixed_id"), F.col("size").alias("mixed_size")).agg(F.max("copies").alias("copies")).where("copies > 0")
-    same = F.col("doc_id").eqNullSafe(F.col("mixed_id")) & (mixing.word_count(F.col("text")) == F.col("mixed_size"))
-    return docs.join(copies, same).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    keyed = _keyed(docs).withColumn("__key", F.xxhash64("__key", "source"))  # copies may come from several sources
+    mixed = mixing.mix_sources(_rows(keyed, "source"), job_folder(spark, "pipeline-mix"))
+    copies = mixed.groupBy(F.col("doc_id").alias("__key")).agg(F.sum("copies").cast("int").alias("__copies")).where("__copies > 0")
+    one_each = keyed.dropDuplicates(["__key"]).join(copies, "__key")
+    return one_each.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
