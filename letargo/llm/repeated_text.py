@@ -27,13 +27,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from letargo.llm.sketches import in_bitmap, key_bitmap
+from letargo.llm.sketches import in_bitmap, key_bitmap, tally
 from letargo.llm.words import _BASE, _INVERSE, Slice, _power, mix, slices
 from letargo.session import materialize
 
 GRAM = 64
 SHARD_BYTES = 1 << 20
 CROWD = 1000
+TASKS_PER_CORE = 4
 COMMON = 1 << 20  # at most so many of the most frequent strings are looked up without a join
 _SPAN = pa.schema([(n, pa.int64()) for n in ("doc_id", "text_key", "start", "end")])
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
@@ -140,14 +141,17 @@ def _half_counts(length: int) -> Callable:
 
 
 def _string_counts(length: int, shared) -> Callable:
-    """How often each string whose halves may stand elsewhere stands in one slice."""
+    """How often each string whose halves may stand elsewhere stands in a task."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
             for part in slices(batch["excerpt"]):
                 _, _, string, halves = _strings(part, length)
-                found, n = np.unique(string[in_bitmap(halves, shared.value)], return_counts=True)
-                yield pa.record_batch([pa.array(found, pa.int64()), pa.array(n, pa.int64())], names=["string", "n"])
+                yield np.unique(string[in_bitmap(halves, shared.value)], return_counts=True)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found, n in tally(counts(batches)):
+            yield pa.record_batch([pa.array(found, pa.int64()), pa.array(n, pa.int64())], names=["string", "n"])
 
     return run
 
@@ -183,7 +187,9 @@ def crowded_repeats(excerpts: DataFrame, folder: str, length: int) -> DataFrame:
     broadcast = excerpts.sparkSession.sparkContext.broadcast
     halves = excerpts.mapInArrow(_half_counts(length), "halves long, n long").groupBy("halves").agg(F.sum("n").alias("n")).where("n > 1")
     shared = broadcast(key_bitmap(halves, "halves"))
-    counts = excerpts.mapInArrow(_string_counts(length, shared), "string long, n long").groupBy("string").agg(F.sum("n").alias("n"))
+    # Every task names the strings of a common passage, so a few tasks for each core count them, not one for each file.
+    few = excerpts.coalesce(TASKS_PER_CORE * excerpts.sparkSession.sparkContext.defaultParallelism)
+    counts = few.mapInArrow(_string_counts(length, shared), "string long, n long").groupBy("string").agg(F.sum("n").alias("n"))
     repeated = materialize(counts.where("n > 1"), f"{folder}/strings")
     places = repeated.agg(F.sum("n")).first()[0] or 0
     common = repeated.where(F.col("n") > places // COMMON).select("string").toArrow()["string"].to_numpy()
