@@ -32,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from letargo.llm.batches import small_batches
 from letargo.llm.components import components
 from letargo.llm.sketches import in_bitmap, key_bitmap, sum_blocks
 from letargo.llm.words import SPACED, Slice, Words, mix, shingles, slices, words
@@ -228,6 +229,7 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
     without an id belong to a component but never name it unless it has no id at all.
     Other columns are ignored; an empty table gives no rows.
     """
+    small_batches(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     blocks = docs.select("text").mapInArrow(_frequencies(size), "layer int, at long, counts binary").repartition("at").mapInArrow(sum_blocks, "layer int, at long, counts binary")

@@ -16,9 +16,7 @@ through the driver.
 from __future__ import annotations
 
 import json
-import re
 import zlib
-from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,12 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letargo.llm import huffman
+from letargo.llm.batches import small_batches
 
-CACHE_WORDS = 300_000
-CACHED_LENGTH = 64
+STORE_BYTES = 1 << 24  # of known words and their ids
 JOINED_WORDS = 256
-SPACE_IN_GAP = re.compile(r"\s \s")
-TEXT_BYTES = 1 << 19  # encoded at a time: words and tokens in Python take some fifty times as much
+SPACES = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"  # every white-space character of Unicode
+TEXT_BYTES = 1 << 21  # encoded at a time
 PART_TOKENS = 8_000_000
 GROUP_TOKENS = 1 << 20
 
@@ -48,61 +46,93 @@ class Encoder:
     begin at a token that starts with a space. Texts with a space between two
     other white-space characters or with a special token's string, and all
     texts of other kinds of tokenizer, are encoded whole.
+
+    Known words stand in one Arrow array and their ids in one flat array, so a
+    word costs some 25 bytes. Beyond ``STORE_BYTES`` all are forgotten.
     """
 
     def __init__(self, definition: str, kind: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.kind, self.seen = Tokenizer.from_str(definition), kind, {}
-        self.older: dict[str, bytes] = {}
+        self.tokenizer, self.kind = Tokenizer.from_str(definition), kind
         parts = json.loads(definition)
         before = parts.get("pre_tokenizer") or {}
         self.by_word = (before.get("type"), before.get("add_prefix_space"), before.get("use_regex", True)) == (
             "ByteLevel", False, True,
         ) and not parts.get("normalizer")
-        self.whole = ["  ", *(t["content"] for t in parts.get("added_tokens", []))]
+        self.specials = [t["content"] for t in parts.get("added_tokens", [])]
         self.heads = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.heads[[i for t, i in self.tokenizer.get_vocab().items() if t.startswith("\u0120")]] = True  # how these vocabularies write a space
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.ids, self.counts = pa.array([], pa.string()), np.zeros(0, self.kind), np.zeros(0, np.int64)
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array(self.kind, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _word_ids(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of each word with a space before it."""
-        plain = [w for w in words if len(w.split()) == 1 and not w[0].isspace() and not w[-1].isspace()]
+    def _learn(self, new: pa.Array) -> np.ndarray:
+        """Store the ids of words, each with a space before it; returns the order in which they are stored."""
+        spaced = pc.or_(pc.equal(new, ""), pc.match_substring_regex(new, SPACES)).to_numpy(zero_copy_only=False)
+        words, plain = new.to_pylist(), np.flatnonzero(~spaced)
         groups = [plain[i : i + JOINED_WORDS] for i in range(0, len(plain), JOINED_WORDS)]
-        found, size = {}, np.dtype(self.kind).itemsize
-        for group, ids in zip(groups, self._ids([" " + " ".join(g) for g in groups]), strict=True):
-            starts = (np.flatnonzero(self.heads[np.frombuffer(ids, self.kind)]) * size).tolist()
+        order, ids, counts, alone = [], [self.ids], [self.counts], [np.flatnonzero(spaced)]
+        for group, found in zip(groups, self._encode([" " + " ".join([words[i] for i in g]) for g in groups]), strict=True):
+            starts = np.flatnonzero(self.heads[found])
             if len(starts) == len(group):
-                found.update((w, ids[a:b]) for w, a, b in zip(group, starts, [*starts[1:], len(ids)], strict=True))
-        rest = [w for w in words if w not in found]
-        return found | dict(zip(rest, self._ids([" " + w for w in rest]), strict=True))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as packed integers."""
-        cut = [t.split(" ") if self.by_word and not (any(w in t for w in self.whole) or SPACE_IN_GAP.search(t)) else None for t in texts]
-        if len(self.seen) > CACHE_WORDS // 2:  # words not met again since the last change are forgotten
-            self.seen, self.older = {}, self.seen
-        words = {w for ws in cut if ws for w in ws[1:]}
-        missing = words.difference(self.seen)
-        self.seen.update((w, self.older[w]) for w in missing.intersection(self.older))
-        new = list(missing.difference(self.older))
-        found = self._word_ids(new)
-        long = {w: found.pop(w) for w in new if len(w) > CACHED_LENGTH}
-        self.seen.update(found)
-        known = self.seen if not long else self.seen | long
-        first = iter(self._ids([ws[0] if ws else t for ws, t in zip(cut, texts, strict=True)]))
-        return [next(first) + (b"".join(map(known.__getitem__, ws[1:])) if ws else b"") for ws in cut]
+                order.append(group)
+                ids.append(found)
+                counts.append(np.diff(starts, append=len(found)))
+            else:
+                alone.append(group)
+        order.append(np.concatenate(alone))
+        found = self._encode([" " + words[i] for i in order[-1]])
+        self.ids = np.concatenate([*ids, *found])
+        self.counts = np.concatenate([*counts, np.array([len(x) for x in found], np.int64)])
+        order = np.concatenate(order)
+        self.words = pa.concat_arrays([self.words, new.take(pa.array(order))])
+        return order
+
+    def _positions(self, words: pa.Array) -> np.ndarray:
+        """Where each word stands in the store, once all are in it."""
+        if self.words.nbytes + self.ids.nbytes + self.counts.nbytes > STORE_BYTES:
+            self._forget()
+        known = pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        missing, n = np.flatnonzero(known < 0), len(self.words)
+        known[missing[self._learn(words.take(pa.array(missing)))]] = np.arange(n, n + len(missing))
+        return known
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row; those of text i stand at ``bounds[i]:bounds[i + 1]``."""
+        whole = pc.match_substring_regex(texts, f"  |{SPACES} {SPACES}") if self.by_word else pa.array(np.ones(len(texts), bool))
+        for special in self.specials:
+            whole = pc.or_(whole, pc.match_substring(texts, special))
+        cut = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        borders, pieces = cut.offsets.to_numpy(), cut.values
+        first = np.zeros(len(pieces), bool)
+        first[borders[:-1]] = True
+        begun = self._encode(pc.if_else(whole, texts, pieces.filter(pa.array(first))).to_pylist())
+        others = pieces.filter(pa.array(~first)).dictionary_encode()
+        known = self._positions(others.dictionary)
+
+        at = np.empty(len(pieces), np.int64)
+        at[~first] = known[others.indices.to_numpy()]
+        at[first] = len(self.words) + np.arange(len(texts))
+        ids = np.concatenate([self.ids, *begun])
+        counts = np.concatenate([self.counts, np.array([len(x) for x in begun], np.int64)])
+        starts = (np.cumsum(counts) - counts)[at]
+        ends = np.concatenate([[0], np.cumsum(counts[at])])
+        return ids[np.repeat(starts - ends[:-1], counts[at]) + np.arange(ends[-1])], ends[borders]
 
 
 def _tokenize(definition: str, end_id: int, kind: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(definition, kind), array(kind, [end_id]).tobytes()
+        encoder, width = Encoder(definition, kind), np.dtype(kind).itemsize
         for batch in batches:
             for part in _groups(batch, "text", TEXT_BYTES):
-                ids = [x + end for x in encoder.encode([t or "" for t in part["text"].to_pylist()])]
-                yield pa.record_batch([part["doc_id"], pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+                ids, bounds = encoder.encode(pc.fill_null(part["text"], ""))
+                ended = np.insert(ids, bounds[1:], end_id)
+                yield pa.record_batch([part["doc_id"], _pieces(ended.tobytes(), bounds + np.arange(len(bounds)), width)], names=["doc_id", "ids"])
 
     return run
 
@@ -178,6 +208,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 2)
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
     spark = docs.sparkSession
+    small_batches(spark)
     from tokenizers import Tokenizer
 
     kind = "H" if max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1) <= 1 << 16 else "I"

@@ -5,6 +5,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from letargo.llm import huffman
@@ -86,4 +87,17 @@ def test_word_lookup_equals_whole_texts(spark, tiny):
         encoder = Encoder(file.read(), "H")
     texts = [r["text"] or "" for r in spark.read.parquet(f"{tiny}/documents.parquet").collect()]
     plain = Tokenizer.from_file(_path()).encode_batch(texts, add_special_tokens=False)
-    assert [np.frombuffer(x, "H").tolist() for x in encoder.encode(texts)] == [e.ids for e in plain]
+    for _ in range(2):  # with new words, then with known ones
+        ids, bounds = encoder.encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:], strict=False)] == [e.ids for e in plain]
+
+
+def test_words_are_forgotten_and_met_again(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr("letargo.llm.token_files.STORE_BYTES", 100)
+    plain = Tokenizer.from_file(_path())
+    encoder = Encoder(plain.to_str(), "H")
+    for text in ["some words here", "some other words", "", "some words here again " + "long" * 100]:
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
