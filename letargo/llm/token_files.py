@@ -16,6 +16,7 @@ through the driver.
 from __future__ import annotations
 
 import json
+import os
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -127,6 +128,7 @@ class Encoder:
 
 def _tokenize(definition: str, end_id: int, kind: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks run side by side already, and each thread keeps memory of its own
         encoder, width = Encoder(definition, kind), np.dtype(kind).itemsize
         for batch in batches:
             for part in _groups(batch, "text", TEXT_BYTES):
