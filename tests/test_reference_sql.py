@@ -2,11 +2,11 @@
 
 import pytest
 
-from letargo.jobs import accounts, history, history_sql, notices, reference_sql, reports, streams
+from letargo.jobs import accounts, history, history_sql, notices, recipients, recipients_sql, reference_sql, reports, streams
 from tests.oracle import assert_same
 
-MODULES = (accounts, reports, notices, streams, history)
-SQL = {**reference_sql.BY_QUERY, **history_sql.BY_QUERY}
+MODULES = (accounts, reports, notices, streams, history, recipients)
+SQL = {**reference_sql.BY_QUERY, **history_sql.BY_QUERY, **recipients_sql.BY_QUERY}
 
 
 def job(name):
