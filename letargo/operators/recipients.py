@@ -79,10 +79,11 @@ def false_alarms(users: DataFrame, dormant: DataFrame, ledger: DataFrame, idle:
     """Dormant accounts that another row of their id shows in recent use.
 
     ``users`` has every row with its parsed ``login``; ``idle`` says whether that login makes an
-    account dormant. Only recent logins are grouped, as the latest of them is the latest of all.
+    account dormant. It is asked of each id's latest login only: a filter on single rows would
+    be moved below the parsing and repeat it for every mention of ``login``.
     """
-    recent = users.where(F.col("id_usuario").isNotNull() & F.col("login").isNotNull() & ~idle)
-    latest = recent.groupBy("id_usuario").agg(F.max("login").alias("login_reciente"))
+    latest = users.where(F.col("id_usuario").isNotNull()).groupBy("id_usuario").agg(F.max("login").alias("login"))
+    latest = latest.where(F.col("login").isNotNull() & ~idle).withColumnRenamed("login", "login_reciente")
     found = flag_notified(dormant.join(latest, "id_usuario"), ledger, "correo")
     queued = F.col("correo").isNotNull() & ~F.col("en_registro")
     return found.select("id_usuario", "estado", "dias_inactivo", "login_reciente", queued.alias("en_cola"))

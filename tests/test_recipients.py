@@ -3,7 +3,9 @@
 import datetime as dt
 
 from letargo.jobs.recipients import repair_ledgers
+from letargo.functions.dates import idle_days
 from letargo.operators import recipients
+from letargo.operators.accounts import with_parsed_login
 from letargo.policy import Policy
 from letargo.sources.ledger import Ledger
 
@@ -61,3 +63,18 @@ def test_dormancy_after_the_last_notice_is_unannounced(spark):
         ("usuario", 1, dt.date(2026, 7, 1), dt.date(2026, 6, 30)),
         ("usuario", 4, april, None),
     ]
+
+
+def test_recent_use_is_found_without_parsing_logins_in_filters(spark, capsys):
+    rows = [(1, "1/1/2025"), (1, "30/6/2026"), (1, "2/6/2026"), (2, "1/1/2025"), (2, "no date"), (3, None), (None, "30/6/2026")]
+    policy = Policy(dt.date(2026, 7, 1))
+    users = with_parsed_login(spark.createDataFrame(rows, "id_usuario long, ultimo_login string"), policy)
+    dormant = spark.createDataFrame([(i, f"u{i}", "Desactivado", 546) for i in (1, 2, 3)], "id_usuario long, correo string, estado string, dias_inactivo int")
+    ledger = spark.createDataFrame([("u2",)], "correo string")
+    idle = idle_days("login", policy.as_of, policy.missing_days) >= policy.inactive_days
+    found = recipients.false_alarms(users, dormant, ledger, idle)
+    assert [tuple(r) for r in found.collect()] == [(1, "Desactivado", 546, dt.datetime(2026, 6, 30), True)]
+    capsys.readouterr()
+    found.explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert "translate" in plan and not any("translate" in line for line in plan.splitlines() if line.startswith("Condition"))
