@@ -1,8 +1,8 @@
 """Streaming jobs over the receipt table and the user table read as streams.
 
-Each job starts a stream over the stored table (file by file, in stored
-order), runs it until everything available has been processed, and returns
-the stream's stored result.
+Each job starts a stream over the stored table (files in stored order, in
+batches of a bounded size), runs it until everything available has been
+processed, and returns the stream's stored result.
 """
 
 from __future__ import annotations
@@ -19,15 +19,19 @@ from letargo.session import job_folder, table
 from letargo.streaming import receipts as rs
 from letargo.streaming import users as us
 
+# Every batch reads what earlier ones stored, so batches are large and their number does not
+# depend on how many files hold the table.
+BATCH_BYTES = 16 << 30
 
-def _stream(spark: SparkSession, folder: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Stream table ``name`` of ``folder``, file by file in stored order.
+
+def _stream(spark: SparkSession, folder: str, name: str, schema, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream table ``name`` of ``folder`` in stored order, about ``batch_bytes`` of files at a time.
 
     The table is named through a glob matching only itself, because a file
     stream source needs a directory to watch: the glob's directory is
     ``folder`` whether the table is one file or a directory of files.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(f"{folder}/{name}.parque[t]")
 
 

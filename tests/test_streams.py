@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from letargo.jobs import notices
+from letargo.jobs import notices, streams
 from letargo.operators.accounts import manager_dimension
 from letargo.plans import delivery
 from letargo.plans.dormant import dormant_accounts
@@ -130,3 +130,10 @@ def test_hourly_windows_keep_late_rows(spark, tiny, scratch):
     assert rows_of_spark(spark.read.parquet(out)) == rows_of_spark(expected)
     total = spark.read.parquet(out).agg(F.sum(F.col("n_ok") + F.col("n_fallo") + F.col("n_sin_dato"))).first()[0]
     assert total == table(spark, tiny, "entregas").count()
+
+
+def test_many_small_files_make_one_batch(spark, tiny, scratch):
+    table(spark, tiny, "entregas").repartition(5).write.parquet(f"{scratch}/entregas.parquet")
+    query = rs.start_hourly_stream(streams._stream(spark, scratch, "entregas", RECEIPT_SCHEMA), f"{scratch}/out", f"{scratch}/ck")
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [table(spark, tiny, "entregas").count()]
