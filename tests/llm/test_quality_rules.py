@@ -55,3 +55,26 @@ def test_without_labels_only_limits_count(spark, tmp_path):
     docs = spark.createDataFrame([(1, " ".join(map(str, range(60))), "", 0), (2, "few", "", 0)], SCHEMA)
     assert {r["doc_id"]: r["kept"] for r in qr.judge(docs, labels, str(tmp_path / "a")).collect()} == {1: True, 2: False}
     assert qr.judge(docs.limit(0), labels, str(tmp_path / "b")).collect() == []
+
+
+def test_every_labelled_row_counts_for_the_threshold(spark, tmp_path, monkeypatch):
+    # Made-up scores. Most labels stand behind the first few, and good ones reach further up there.
+    rng = random.Random(3)
+    rows = [(round(rng.uniform(0.3, 0.7), 3), int(rng.random() < 0.5)) for _ in range(3000)]
+    rows += [(round(rng.uniform(0.2, 0.5), 3), 1) for _ in range(2000)]
+
+    def gain(limit):
+        shares = [sum(s <= limit for s, label in rows if label == k) / sum(label == k for _, label in rows) for k in (0, 1)]
+        return shares[1] - shares[0]
+
+    scores = sorted({s for s, _ in rows})
+    best = max(scores, key=gain)
+    limit = qr.threshold(spark.createDataFrame(rows, "strangeness double, label int"))
+    assert limit == pytest.approx((best + scores[scores.index(best) + 1]) / 2)
+
+    # The sample shapes the trees only: with a sample of good rows, bad ones are still rejected.
+    monkeypatch.setattr(qr, "SAMPLE", 20)
+    docs = spark.createDataFrame([(i, _text(rng, i % 10 == 0), "", 0) for i in range(400)], SCHEMA)
+    first = {r[0] for r in docs.selectExpr("doc_id").orderBy(qr.F.xxhash64("doc_id")).limit(20).collect()}
+    labels = spark.createDataFrame([(i, int(i in first or i % 10 != 0)) for i in range(400)], "doc_id long, label int")
+    assert any(not r["kept"] for r in qr.judge(docs, labels, str(tmp_path)).collect())
