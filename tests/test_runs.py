@@ -14,6 +14,7 @@ from letargo.plans.run import NoticeRun, RunInputs
 from letargo.policy import Policy, RunSettings, SchemaError
 from letargo.session import table
 from letargo.sources.ledger import Ledger, scan_ledger
+from letargo.sources.runs import RunTable
 
 
 def keys(df, *cols):
@@ -215,3 +216,14 @@ def test_runs_without_a_date_are_reported(spark, scratch):
     assert schedule == [("run-20260105", dt.date(2026, 1, 5)), ("run-20260701", dt.date(2026, 7, 1)), ("run-otra", None)]
     growth = history.ledger_growth(spark, scratch, f"{scratch}/journal", schedule)
     assert [tuple(r) for r in growth.collect()] == [("run-otra", None, None, None, None, None)]
+
+
+def test_a_run_stores_each_audience_by_itself(spark, tiny, scratch, monkeypatch):
+    calls = []
+    write = RunTable.write_run
+    monkeypatch.setattr(RunTable, "write_run", lambda table, rows, run_id, audiences=None: calls.append((table.root, audiences)) or write(table, rows, run_id, audiences))
+    run = notices.standard_run(spark, tiny, scratch)
+    stored = run.write()
+    assert [audiences for root, audiences in calls if root.endswith("outbox")] == [("usuario",), ("jefatura",)]
+    places = sorted(r["orden"] for r in stored.select("orden").collect())
+    assert places == list(range(1, len(places) + 1))
