@@ -60,13 +60,15 @@ class VersionTable:
         added = read_or_empty(self.spark, batch, T.StructType(_STATED + _BUCKET))
         touched = [r["cubeta"] for r in added.select("cubeta").distinct().collect()]  # at most ``buckets``
         if touched:
-            history = self._history().where(F.col("cubeta").isin(touched))
-            writer = history.repartition("cubeta").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            history = self._history(touched)
+            writer = history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy("cubeta").parquet(f"{self.root}/historia")
 
-    def _history(self) -> DataFrame:
+    def _history(self, touched: list[int]) -> DataFrame:
+        """The history of some buckets, dealt out by bucket once: all its steps need no more than that."""
         stored = T.StructType([*_STATED, *self.schema.fields, T.StructField("lote", T.StringType()), *_BUCKET])
         stated = read_or_empty(self.spark, f"{self.root}/declarado", stored).drop("lote")
+        stated = stated.where(F.col("cubeta").isin(touched)).repartition("cubeta")
         values = F.struct(*[c for c in self.schema.fieldNames() if c != self.key])
         inside = Window.partitionBy("cubeta", self.key).orderBy("exportado_en")
         known = keep_first(stated, ["cubeta", self.key, "exportado_en"])

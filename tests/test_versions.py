@@ -55,3 +55,11 @@ def test_versions_at_a_moment(spark, scratch):
     assert now == {(1, "first"), (2, None), (None, "y"), (3, "new")}
     assert {tuple(r) for r in table.at(DAY[1]).collect()} == {(1, "b"), (2, None), (None, "x")}
     assert {tuple(r) for r in table.at(DAY[1] - dt.timedelta(seconds=1)).collect()} == {(1, "first"), (2, None), (None, "x")}
+
+
+def test_a_history_is_dealt_out_once(spark, scratch, capsys):
+    table = VersionTable(spark, f"{scratch}/t", SCHEMA, "id", buckets=3)
+    table.load(spark.createDataFrame(EXPORTS[0], ROWS))
+    capsys.readouterr()
+    table._history([0, 1, 2]).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
