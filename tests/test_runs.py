@@ -2,9 +2,11 @@
 
 import datetime as dt
 import os
+import pathlib
 from email import message_from_string
 from email.header import decode_header, make_header
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -227,3 +229,16 @@ def test_a_run_stores_each_audience_by_itself(spark, tiny, scratch, monkeypatch)
     assert [audiences for root, audiences in calls if root.endswith("outbox")] == [("usuario",), ("jefatura",)]
     places = sorted(r["orden"] for r in stored.select("orden").collect())
     assert places == list(range(1, len(places) + 1))
+
+
+def test_stored_bodies_have_no_copies_in_dictionaries_or_statistics(spark, tiny, scratch):
+    run = notices.standard_run(spark, tiny, scratch)
+    run.write()
+    files = list(pathlib.Path(run.outbox.root).rglob("*.parquet"))
+    assert files
+    for file in files:
+        group = pq.ParquetFile(file).metadata.row_group(0)
+        columns = {c.path_in_schema: c for c in map(group.column, range(group.num_columns))}
+        for name in ("html", "mime"):
+            assert not columns[name].has_dictionary_page and columns[name].statistics is None
+        assert columns["id_destinatario"].statistics is not None
