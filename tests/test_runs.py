@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from letargo.jobs import notices
+from letargo.operators.audit import settle
 from letargo.plans import delivery, history
-from letargo.plans.run import NoticeRun, RunInputs
+from letargo.plans.run import CANDIDATE_FIELDS, NoticeRun, RunInputs
 from letargo.policy import Policy, RunSettings, SchemaError
 from letargo.session import table
 from letargo.sources.ledger import Ledger, scan_ledger
@@ -242,3 +243,22 @@ def test_stored_bodies_have_no_copies_in_dictionaries_or_statistics(spark, tiny,
         for name in ("html", "mime"):
             assert not columns[name].has_dictionary_page and columns[name].statistics is None
         assert columns["id_destinatario"].statistics is not None
+
+
+def test_settling_the_audit_shuffles_and_stages_no_message_ids(spark, tiny, scratch, capsys):
+    run = notices.standard_run(spark, tiny, scratch)
+    run.write()
+    before = keys(run.audit.read(run.run_id), "audiencia", "id_destinatario", "message_id")
+    receipts = notices.receipts_of(spark, tiny)
+    capsys.readouterr()
+    settle(run.audit.read(run.run_id), receipts, run.run_id).explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line]
+    assert scans and not any("message_id" in line for line in scans)
+    assert keys(delivery.settle_audit(run, receipts), "audiencia", "id_destinatario", "message_id") == before
+    staged = {p.parent for p in pathlib.Path(f"{scratch}/etapas").rglob("*.parquet") if p.parent.name.startswith("auditoria-")}
+    assert [spark.read.parquet(str(p)).columns for p in staged] == [["run_id", "audiencia", "id_destinatario", "destinatario", "resultado"]]
+
+
+def test_staged_candidates_hold_only_what_a_run_reads(spark, tiny, scratch):
+    assert "area" in table(spark, tiny, "usuarios").columns
+    assert tuple(notices.standard_run(spark, tiny, scratch).candidates.columns) == CANDIDATE_FIELDS
