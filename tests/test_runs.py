@@ -262,3 +262,11 @@ def test_settling_the_audit_shuffles_and_stages_no_message_ids(spark, tiny, scra
 def test_staged_candidates_hold_only_what_a_run_reads(spark, tiny, scratch):
     assert "area" in table(spark, tiny, "usuarios").columns
     assert tuple(notices.standard_run(spark, tiny, scratch).candidates.columns) == CANDIDATE_FIELDS
+
+
+def test_the_audit_stores_no_message_ids_but_gives_those_of_the_outbox(spark, tiny, scratch):
+    run = notices.standard_run(spark, tiny, scratch)
+    sent = keys(run.write(), "audiencia", "id_destinatario", "message_id")
+    queued = run.audit.read(run.run_id).where(F.col("resultado") == "queued")
+    assert sent and keys(queued, "audiencia", "id_destinatario", "message_id") == sent
+    assert "message_id" not in spark.read.parquet(run.audit.root).columns

@@ -111,3 +111,14 @@ def test_results_do_not_depend_on_session_time_zone(spark, small):
         assert compute() == base
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_accounts_in_use_are_deduplicated_without_their_details(spark):
+    # Id 1 was last used long ago on its first row and recently on the second; id 2 the other way round.
+    rows = [(1, 1, "a", "a@x.test", "01/01/2025 10:00", 7), (2, 1, "b", "b@x.test", "30/06/2026 10:00", 7)]
+    rows += [(3, 2, "c", "c@x.test", "30/06/2026 10:00", 7), (4, 2, "d", "d@x.test", "01/01/2025 10:00", 7)]
+    users = spark.createDataFrame(rows, "_ord long, id_usuario long, nombre string, correo string, ultimo_login string, id_jefatura long")
+    firsts = classified_users(users, POLICY, dormant_details=True).orderBy("_ord").select("_ord", "nombre", "correo", "id_jefatura").collect()
+    assert [tuple(r) for r in firsts] == [(1, "a", "a@x.test", 7), (3, None, None, None)]
+    managers = spark.createDataFrame([(1, 7, "m", "m@x.test")], "_ord long, id_jefatura long, nombre string, correo string")
+    assert [r["nombre"] for r in dormant_accounts(users, managers, POLICY).collect()] == ["a"]
