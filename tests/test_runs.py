@@ -270,3 +270,13 @@ def test_the_audit_stores_no_message_ids_but_gives_those_of_the_outbox(spark, ti
     queued = run.audit.read(run.run_id).where(F.col("resultado") == "queued")
     assert sent and keys(queued, "audiencia", "id_destinatario", "message_id") == sent
     assert "message_id" not in spark.read.parquet(run.audit.root).columns
+
+
+def test_bodies_read_back_are_stored_again_without_spare_copies(spark, tiny, scratch):
+    run = notices.standard_run(spark, tiny, scratch)
+    run.write().write.parquet(f"{scratch}/copia")
+    assert spark.conf.get("spark.sql.inMemoryColumnarStorage.hugeVectorThreshold") == "1m"
+    for file in pathlib.Path(f"{scratch}/copia").glob("*.parquet"):
+        group = pq.ParquetFile(file).metadata.row_group(0)
+        columns = {c.path_in_schema: c for c in map(group.column, range(group.num_columns))}
+        assert not any(columns[c].has_dictionary_page or columns[c].statistics for c in ("html", "mime"))
