@@ -280,3 +280,16 @@ def test_bodies_read_back_are_stored_again_without_spare_copies(spark, tiny, scr
         group = pq.ParquetFile(file).metadata.row_group(0)
         columns = {c.path_in_schema: c for c in map(group.column, range(group.num_columns))}
         assert not any(columns[c].has_dictionary_page or columns[c].statistics for c in ("html", "mime"))
+
+
+def test_resuming_does_not_shuffle_digests_for_the_receipts_of_notices(spark, tiny, scratch, capsys):
+    run = notices.standard_run(spark, tiny, scratch)
+    run.write()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "3000")
+        capsys.readouterr()
+        delivery.resume(run, notices.receipts_of(spark, tiny)).explain()
+        assert "BroadcastHashJoin" in capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
