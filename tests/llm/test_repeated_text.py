@@ -1,6 +1,8 @@
 """Repeated strings against a dictionary of all strings."""
 
+import pathlib
 import random
+import uuid
 from collections import Counter
 
 import pytest
@@ -59,5 +61,29 @@ def _few_of_each(judge):
     return run
 
 
+def test_equal_strings_are_counted_side_by_side(spark, scratch, monkeypatch):
+    counted = pathlib.Path(scratch) / "counted"
+    counted.mkdir()
+    monkeypatch.setattr(r, "CROWD", 10)
+    monkeypatch.setattr(r, "_string_counts", lambda length, shared, count=r._string_counts: _noted(count(length, shared), str(counted)))
+    rng = random.Random(3)
+    text = lambda n: "".join(rng.choice("abcde ") for _ in range(n))
+    passage = text(120)
+    docs = spark.createDataFrame([(i, text(50) + passage + text(50)) for i in range(80)], "doc_id long, text string").repartition(20)
+    assert min(x["n_removed"] for x in r.remove_repeats(docs, scratch, 80).collect()) >= len(passage)
+    strings = [int(s) for file in counted.iterdir() for s in file.read_text().split()]
+    assert 1 <= max(Counter(strings).values()) <= 2
+
+
+def _noted(count, folder):
+    def run(batches):
+        for batch in count(batches):
+            with open(f"{folder}/{uuid.uuid4().hex}", "w") as file:
+                file.write(" ".join(map(str, batch["string"].to_pylist())))
+            yield batch
+
+    return run
+
+
 def test_empty_table(spark, scratch):
     assert r.remove_repeats(spark.createDataFrame([], "doc_id long, text string"), scratch).count() == 0
