@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from letargo.llm import quality as q
+from letargo.llm.batches import BATCH_BYTES
 from letargo.llm.words import slices
 
 
@@ -50,3 +51,16 @@ def test_description_does_not_depend_on_the_slice():
     together = np.concatenate([q.describe(p) for p in slices(texts)])
     apart = np.concatenate([q.describe(p) for p in slices(texts, 1)])
     assert (together == apart).all()
+
+
+def test_selected_texts_reach_python_in_small_batches(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name, None)
+    try:
+        spark.conf.unset(name)
+        docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+        model = q.train(docs, spark.createDataFrame([], "doc_id long, label int"))
+        assert q.select_good(docs, model).count() == 1
+        assert int(spark.conf.get(name)) == BATCH_BYTES
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
